@@ -107,3 +107,67 @@ def prepare_orders(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Seq
         with_vat("amount", cfg.vat_factor).cast(REPORT_MONEY).alias("value"),
         *extra,
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating the same
+# results independently of the DataFrame code; the tests compare the two.
+PREPARED_INVOICES_CTE = """
+prepared_invoices AS (
+  SELECT i.invoice_date, i.invoice_no, i.order_no, i.customer_code, i.product_code,
+         i.description, CAST(COALESCE(i.amount, 0) AS DECIMAL(18,4)) AS amount, i.item_type,
+         i.source_file, i.source_row
+  FROM invoice_lines i
+  WHERE i.item_type IS DISTINCT FROM 'ITM_SALES_TAX'
+    AND NOT EXISTS (SELECT 1 FROM corrections c
+                    WHERE c.invoice_key = i.invoice_no || '_' || i.product_code)
+)"""
+
+RETURN_STOCK_PIVOT_CTE = """
+return_stock_pivot AS (
+  SELECT return_date, customer_code, product_code, description,
+         CAST(SUM(CASE WHEN cond = 'FG' THEN v ELSE 0 END) AS DECIMAL(38,6)) AS good_returns,
+         CAST(SUM(CASE WHEN cond = 'BO' THEN v ELSE 0 END) AS DECIMAL(38,6)) AS bad_returns
+  FROM (
+    SELECT r.*, COALESCE(r.amount, 0) * 1.12 AS v,
+           NULLIF(regexp_extract(replace(r.facility, 'Virtual', 'FG'),
+                  '(^|[^A-Za-z0-9_])(FG|BO)([^A-Za-z0-9_]|$)', 2), '') AS cond
+    FROM return_lines r
+    WHERE NOT EXISTS (SELECT 1 FROM corrections c
+                      WHERE c.return_key = r.return_no || '_' || r.product_code)
+  ) x
+  WHERE cond IS NOT NULL AND return_date IS NOT NULL AND customer_code IS NOT NULL
+    AND product_code IS NOT NULL AND description IS NOT NULL
+  GROUP BY return_date, customer_code, product_code, description
+)"""
+
+AFFECTED_ORDER_KEYS_CTE = """
+affected_order_keys AS (
+  SELECT DISTINCT i.order_no || '_' || i.product_code AS order_key
+  FROM invoice_lines i
+  WHERE i.item_type IS DISTINCT FROM 'ITM_SALES_TAX'
+    AND i.order_no IS NOT NULL AND i.product_code IS NOT NULL
+    AND EXISTS (SELECT 1 FROM corrections c
+                WHERE c.invoice_key = i.invoice_no || '_' || i.product_code)
+)"""
+
+PREPARED_ORDERS_CTE = AFFECTED_ORDER_KEYS_CTE + """,
+prepared_orders AS (
+  SELECT o.order_date, o.order_no, o.customer_code, o.product_code, o.description,
+         CAST(COALESCE(o.amount, 0) * 1.12 AS DECIMAL(38,6)) AS value,
+         o.source_file, o.source_row
+  FROM order_lines o
+  WHERE o.status = 'Invoiced'
+    AND NOT EXISTS (SELECT 1 FROM affected_order_keys k
+                    WHERE k.order_key = o.order_no || '_' || o.product_code)
+)"""
+
+PREPARED_INVOICES_SQL = f"""WITH {PREPARED_INVOICES_CTE}
+SELECT invoice_date, invoice_no, order_no, customer_code, product_code, description, amount, item_type
+FROM prepared_invoices"""
+
+RETURN_STOCK_PIVOT_SQL = f"WITH {RETURN_STOCK_PIVOT_CTE} SELECT * FROM return_stock_pivot"
+
+AFFECTED_ORDER_KEYS_SQL = f"WITH {AFFECTED_ORDER_KEYS_CTE} SELECT * FROM affected_order_keys"
+
+PREPARED_ORDERS_SQL = f"""WITH {PREPARED_ORDERS_CTE}
+SELECT order_date, order_no, customer_code, product_code, description, value FROM prepared_orders"""

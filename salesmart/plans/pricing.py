@@ -56,3 +56,36 @@ def price_reference(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFr
         .groupBy("product_code")
         .agg(F.max_by("case_price", "description").alias("case_price"))
     )
+
+
+# Reference SQL (DuckDB) for the price lists.
+def _price_list_cte(name: str, keep: str) -> str:
+    return f"""
+{name} AS (
+  SELECT product_code, description,
+         CAST(SUM(CASE WHEN uom = 'Case' THEN COALESCE(price, 0) * 1.12 ELSE 0 END) AS DECIMAL(38,6)) AS case_price,
+         CAST(SUM(CASE WHEN uom = 'Subcase' THEN COALESCE(price, 0) * 1.12 ELSE 0 END) AS DECIMAL(38,6)) AS subcase_price,
+         CAST(SUM(CASE WHEN uom = 'Piece' THEN COALESCE(price, 0) * 1.12 ELSE 0 END) AS DECIMAL(38,6)) AS piece_price
+  FROM prices
+  WHERE {keep}
+    AND product_code IS NOT NULL AND description IS NOT NULL AND uom IS NOT NULL
+  GROUP BY product_code, description
+)"""
+
+
+STANDARD_PRICE_LIST_CTE = _price_list_cte(
+    "standard_price_list",
+    "customer_class IS DISTINCT FROM 'BEV Dealer' AND customer_channel IS DISTINCT FROM 'VAN(EXTRUCK)'",
+)
+VAN_PRICE_LIST_CTE = _price_list_cte(
+    "van_price_list", "customer_channel = 'VAN(EXTRUCK)' AND customer_class IS DISTINCT FROM 'BEV Dealer'"
+)
+PRICE_REFERENCE_CTE = STANDARD_PRICE_LIST_CTE + """,
+price_reference AS (
+  SELECT product_code, arg_max(case_price, description) AS case_price
+  FROM standard_price_list GROUP BY product_code
+)"""
+
+STANDARD_PRICE_LIST_SQL = f"WITH {STANDARD_PRICE_LIST_CTE} SELECT * FROM standard_price_list"
+VAN_PRICE_LIST_SQL = f"WITH {VAN_PRICE_LIST_CTE} SELECT * FROM van_price_list"
+PRICE_REFERENCE_SQL = f"WITH {PRICE_REFERENCE_CTE} SELECT * FROM price_reference"

@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import case_volume, strip_legacy
-from salesmart.plans.prepare import prepare_invoices, prepare_orders, return_stock_pivot
-from salesmart.plans.pricing import price_reference, standard_price_list
+from salesmart.plans.prepare import (
+    PREPARED_INVOICES_CTE,
+    PREPARED_ORDERS_CTE,
+    RETURN_STOCK_PIVOT_CTE,
+    prepare_invoices,
+    prepare_orders,
+    return_stock_pivot,
+)
+from salesmart.plans.pricing import PRICE_REFERENCE_CTE, STANDARD_PRICE_LIST_CTE, price_reference, standard_price_list
 from salesmart.schemas import REPORT_MONEY
 from salesmart.sources.tables import Tables
 
@@ -191,3 +198,97 @@ def report_totals(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFram
         .unionByName(totals(served_invoice_rows(t, cfg), "served_invoice", "value", False))
         .unionByName(totals(sales_order_rows(t, cfg), "sales_orders", "value", False))
     )
+
+
+# Reference SQL (DuckDB) for the sales reports, built from the shared fact and price CTEs.
+
+
+def _enriched_cte(facts: str, price_table: str) -> str:
+    return f"""
+enriched AS (
+  SELECT f.*, cal.week, cu.customer_name AS m_customer_name, cu.rep_id, cu.rep_name,
+         cu.key_account, cu.classification, cu.branch, cu.barangay, cu.city, cu.province,
+         cu.rtm_model, cat.category, s.supervisor, replace(f.product_code, '_old', '') AS code
+  FROM {facts} f
+  JOIN calendar cal ON cal.date = f.date
+  LEFT JOIN customers cu ON cu.customer_code IS NOT DISTINCT FROM f.customer_code
+  LEFT JOIN categories cat ON cat.product_code IS NOT DISTINCT FROM f.product_code
+  LEFT JOIN supervisors s ON s.rep_id IS NOT DISTINCT FROM cu.rep_id
+),
+priced AS (
+  SELECT e.*, CASE WHEN p.case_price IS NULL OR p.case_price = 0 THEN 0.0
+                   ELSE CAST(e.value AS DOUBLE) / CAST(p.case_price AS DOUBLE) END AS volume
+  FROM enriched e LEFT JOIN {price_table} p ON p.product_code = e.code
+)"""
+
+
+_SERVED_SELECT = """
+SELECT CAST(NULL AS VARCHAR) AS rd_name, date, week, branch, rep_id AS employee_code,
+       rep_name AS employee_name, key_account AS channel, customer_code,
+       m_customer_name AS customer_name, category, code AS product_code, description, volume,
+       CAST(value AS DECIMAL(38,6)) AS value, supervisor, classification AS channel_type
+FROM priced"""
+
+SERVED_INVOICE_ROWS_CTE = f"""{PREPARED_INVOICES_CTE}, {STANDARD_PRICE_LIST_CTE},
+served_facts AS (
+  SELECT invoice_date AS date, customer_code, product_code, description,
+         CAST(amount AS DECIMAL(38,6)) AS value FROM prepared_invoices
+), {_enriched_cte("served_facts", "standard_price_list")},
+served_invoice AS ({_SERVED_SELECT})"""
+
+SALES_ORDER_ROWS_CTE = f"""{PREPARED_ORDERS_CTE}, {STANDARD_PRICE_LIST_CTE},
+order_facts AS (
+  SELECT order_date AS date, customer_code, product_code, description, value FROM prepared_orders
+), {_enriched_cte("order_facts", "standard_price_list")},
+sales_orders AS ({_SERVED_SELECT})"""
+
+
+def _net_invoiced_rows_cte(price_cte: str, price_table: str) -> str:
+    return f"""{PREPARED_INVOICES_CTE}, {RETURN_STOCK_PIVOT_CTE}, {price_cte},
+net_facts AS (
+  SELECT invoice_date AS date, customer_code, product_code, description,
+         CAST(amount AS DECIMAL(38,6)) AS value, CAST(0 AS DECIMAL(38,6)) AS good_returns,
+         CAST(0 AS DECIMAL(38,6)) AS bad_returns
+  FROM prepared_invoices
+  UNION ALL
+  SELECT return_date, customer_code, product_code, description,
+         CAST(0 - good_returns - bad_returns AS DECIMAL(38,6)), good_returns, bad_returns
+  FROM return_stock_pivot
+), {_enriched_cte("net_facts", price_table)},
+net_invoiced AS (
+  SELECT CAST(NULL AS VARCHAR) AS rd_name, date, week, branch, rep_id AS employee_code,
+         rep_name AS employee_name, key_account AS channel, customer_code,
+         m_customer_name AS customer_name, category, code AS product_code, description, volume,
+         CAST(value AS DECIMAL(38,6)) AS net_value, good_returns, bad_returns,
+         classification AS channel_classification, barangay, city AS town, province,
+         supervisor, rtm_model
+  FROM priced
+)"""
+
+
+NET_INVOICED_ROWS_CTE = _net_invoiced_rows_cte(STANDARD_PRICE_LIST_CTE, "standard_price_list")
+UNIQUE_PRICE_NET_INVOICED_ROWS_CTE = _net_invoiced_rows_cte(PRICE_REFERENCE_CTE, "price_reference")
+
+SERVED_INVOICE_SQL = f"WITH {SERVED_INVOICE_ROWS_CTE} SELECT * FROM served_invoice"
+SALES_ORDERS_SQL = f"WITH {SALES_ORDER_ROWS_CTE} SELECT * FROM sales_orders"
+NET_INVOICED_SQL = f"WITH {NET_INVOICED_ROWS_CTE} SELECT * FROM net_invoiced"
+UNIQUE_PRICE_NET_INVOICED_SQL = f"WITH {UNIQUE_PRICE_NET_INVOICED_ROWS_CTE} SELECT * FROM net_invoiced"
+
+REPORT_TOTALS_SQL = f"""
+WITH n AS (WITH {NET_INVOICED_ROWS_CTE}
+           SELECT 'net_invoiced' AS report, COALESCE(SUM(volume), 0.0) AS volume,
+                  CAST(COALESCE(SUM(net_value), 0) AS DECIMAL(38,6)) AS value,
+                  CAST(COALESCE(SUM(good_returns), 0) AS DECIMAL(38,6)) AS good_returns,
+                  CAST(COALESCE(SUM(bad_returns), 0) AS DECIMAL(38,6)) AS bad_returns
+           FROM net_invoiced),
+     s AS (WITH {SERVED_INVOICE_ROWS_CTE}
+           SELECT 'served_invoice', COALESCE(SUM(volume), 0.0),
+                  CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,6)),
+                  CAST(NULL AS DECIMAL(38,6)), CAST(NULL AS DECIMAL(38,6))
+           FROM served_invoice),
+     o AS (WITH {SALES_ORDER_ROWS_CTE}
+           SELECT 'sales_orders', COALESCE(SUM(volume), 0.0),
+                  CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,6)),
+                  CAST(NULL AS DECIMAL(38,6)), CAST(NULL AS DECIMAL(38,6))
+           FROM sales_orders)
+SELECT * FROM n UNION ALL SELECT * FROM s UNION ALL SELECT * FROM o"""
