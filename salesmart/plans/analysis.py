@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import month_start, strip_legacy
-from salesmart.plans.prepare import goods_lines, prepare_invoices, return_stock_pivot
-from salesmart.plans.sales import net_invoiced_rows, sales_order_rows, served_invoice_rows
-from salesmart.plans.sellout import net_sellout_rows
+from salesmart.plans.prepare import PREPARED_INVOICES_CTE, RETURN_STOCK_PIVOT_CTE, goods_lines, prepare_invoices, return_stock_pivot
+from salesmart.plans.sales import (
+    NET_INVOICED_ROWS_CTE,
+    SALES_ORDER_ROWS_CTE,
+    SERVED_INVOICE_ROWS_CTE,
+    net_invoiced_rows,
+    sales_order_rows,
+    served_invoice_rows,
+)
+from salesmart.plans.sellout import NET_SELLOUT_SQL, net_sellout_rows
 from salesmart.schemas import REPORT_MONEY, SUMMED_MONEY
 from salesmart.sources.tables import Tables
 
@@ -483,3 +490,152 @@ def approx_invoice_value_quantiles(
     return per_month.select(
         "month", F.posexplode(qs).alias("_i", "q"), "_values", "invoices"
     ).select("month", "q", F.col("_values")[F.col("_i")].alias("value"), "invoices")
+
+
+# Reference SQL (DuckDB) for the analyses, over the report CTEs.
+BRANCH_DAILY_FLASH_SQL = f"""
+WITH n AS (WITH {NET_INVOICED_ROWS_CTE}
+           SELECT branch, date, net_value + good_returns + bad_returns AS served_value, good_returns,
+                  bad_returns, net_value, volume AS net_volume, CAST(0 AS DECIMAL(38,6)) AS order_value
+           FROM net_invoiced),
+     o AS (WITH {SALES_ORDER_ROWS_CTE}
+           SELECT branch, date, 0, 0, 0, 0, 0.0, value FROM sales_orders)
+SELECT branch, date, CAST(SUM(served_value) AS DECIMAL(38,6)) AS served_value,
+       CAST(SUM(good_returns) AS DECIMAL(38,6)) AS good_returns,
+       CAST(SUM(bad_returns) AS DECIMAL(38,6)) AS bad_returns,
+       CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value, SUM(net_volume) AS net_volume,
+       CAST(SUM(order_value) AS DECIMAL(38,6)) AS order_value
+FROM (SELECT * FROM n UNION ALL SELECT * FROM o) GROUP BY branch, date"""
+
+WEEKLY_SALES_BY_SUPERVISOR_SQL = f"""WITH {NET_INVOICED_ROWS_CTE}
+SELECT week, supervisor, CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value, SUM(volume) AS volume,
+       COUNT(DISTINCT customer_code) AS customers, COUNT(*) AS lines
+FROM net_invoiced GROUP BY week, supervisor"""
+
+SALES_BY_CATEGORY_WEEK_SQL = f"""WITH {NET_INVOICED_ROWS_CTE}
+SELECT week, category, CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value, SUM(volume) AS volume,
+       COUNT(DISTINCT product_code) AS products
+FROM net_invoiced GROUP BY week, category"""
+
+TOP_CUSTOMERS_BY_BRANCH_SQL = f"""WITH {NET_INVOICED_ROWS_CTE},
+s AS (SELECT branch, customer_code, CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value
+      FROM net_invoiced WHERE customer_code IS NOT NULL GROUP BY branch, customer_code),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY branch ORDER BY net_value DESC, customer_code) AS INTEGER) AS rank FROM s)
+SELECT branch, rank, customer_code, net_value FROM r WHERE rank <= 10"""
+
+TOP_PRODUCTS_BY_VOLUME_SQL = f"""WITH {NET_INVOICED_ROWS_CTE},
+s AS (SELECT date_trunc('month', date) AS month, product_code, SUM(volume) AS volume,
+             CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value
+      FROM net_invoiced WHERE product_code IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY volume DESC, product_code) AS INTEGER) AS rank FROM s)
+SELECT CAST(month AS DATE) AS month, rank, product_code, volume, net_value FROM r WHERE rank <= 20"""
+
+RETURN_RATE_BY_CUSTOMER_SQL = f"""WITH {PREPARED_INVOICES_CTE}, {RETURN_STOCK_PIVOT_CTE},
+u AS (SELECT customer_code, amount AS served, 0 AS good, 0 AS bad FROM prepared_invoices
+      UNION ALL SELECT customer_code, 0, good_returns, bad_returns FROM return_stock_pivot),
+s AS (SELECT customer_code, CAST(SUM(served) AS DECIMAL(38,6)) AS served,
+             CAST(SUM(good) AS DECIMAL(38,6)) AS good_returns, CAST(SUM(bad) AS DECIMAL(38,6)) AS bad_returns
+      FROM u WHERE customer_code IS NOT NULL GROUP BY customer_code)
+SELECT *, CASE WHEN served = 0 THEN NULL
+               ELSE CAST(good_returns + bad_returns AS DOUBLE) / CAST(served AS DOUBLE) END AS return_rate
+FROM s"""
+
+BAD_STOCK_SHARE_BY_PRODUCT_SQL = f"""WITH {RETURN_STOCK_PIVOT_CTE},
+s AS (SELECT product_code, CAST(SUM(good_returns) AS DECIMAL(38,6)) AS good_returns,
+             CAST(SUM(bad_returns) AS DECIMAL(38,6)) AS bad_returns, COUNT(*) AS groups
+      FROM return_stock_pivot GROUP BY product_code)
+SELECT *, CASE WHEN good_returns + bad_returns = 0 THEN NULL
+               ELSE CAST(bad_returns AS DOUBLE) / CAST(good_returns + bad_returns AS DOUBLE) END AS bad_share
+FROM s"""
+
+REP_PRODUCTIVITY_WEEK_SQL = f"""WITH {SERVED_INVOICE_ROWS_CTE}
+SELECT week, employee_code, COUNT(*) AS lines, COUNT(DISTINCT customer_code) AS customers,
+       COUNT(DISTINCT product_code) AS products, CAST(SUM(value) AS DECIMAL(38,6)) AS value,
+       SUM(volume) AS volume
+FROM served_invoice GROUP BY week, employee_code"""
+
+MONTH_TO_DATE_VS_PRIOR_SQL = f"""WITH {NET_INVOICED_ROWS_CTE},
+a AS (SELECT MAX(date) AS d FROM net_invoiced),
+w AS (SELECT d, CAST(date_trunc('month', d) AS DATE) AS cs,
+             CAST(date_trunc('month', d) - INTERVAL 1 MONTH AS DATE) AS ps FROM a),
+w2 AS (SELECT *, LEAST(CAST(ps + (dayofmonth(d) - 1) * INTERVAL 1 DAY AS DATE), last_day(ps)) AS pe FROM w),
+s AS (SELECT branch,
+             CAST(COALESCE(SUM(net_value) FILTER (WHERE date BETWEEN cs AND d), 0) AS DECIMAL(38,6)) AS mtd,
+             CAST(COALESCE(SUM(net_value) FILTER (WHERE date BETWEEN ps AND pe), 0) AS DECIMAL(38,6)) AS prior
+      FROM net_invoiced, w2
+      WHERE date BETWEEN cs AND d OR date BETWEEN ps AND pe GROUP BY branch)
+SELECT *, CASE WHEN prior = 0 THEN NULL ELSE CAST(mtd AS DOUBLE) / CAST(prior AS DOUBLE) - 1 END AS growth FROM s"""
+
+RUNNING_MTD_BY_BRANCH_SQL = f"""WITH {NET_INVOICED_ROWS_CTE},
+d AS (SELECT branch, date, CAST(SUM(net_value) AS DECIMAL(38,6)) AS day_value FROM net_invoiced GROUP BY branch, date)
+SELECT branch, date, day_value,
+       CAST(SUM(day_value) OVER (PARTITION BY branch, date_trunc('month', date) ORDER BY date
+                                 ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,6)) AS running_mtd
+FROM d"""
+
+WEEK_OVER_WEEK_CATEGORY_SQL = f"""WITH {NET_INVOICED_ROWS_CTE},
+s AS (SELECT week, category, CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value FROM net_invoiced GROUP BY week, category),
+wk AS (SELECT week, LAG(week) OVER (ORDER BY MIN(date), week) AS prev_week FROM calendar GROUP BY week)
+SELECT s.category, s.week, s.net_value, CAST(COALESCE(p.net_value, 0) AS DECIMAL(38,6)) AS prev_net_value,
+       CAST(s.net_value - COALESCE(p.net_value, 0) AS DECIMAL(38,6)) AS change
+FROM s LEFT JOIN wk ON wk.week = s.week
+LEFT JOIN s p ON p.week = wk.prev_week AND p.category IS NOT DISTINCT FROM s.category"""
+
+ROLLING_FOUR_WEEK_CUSTOMER_SQL = f"""WITH {NET_INVOICED_ROWS_CTE},
+d AS (SELECT customer_code, date, CAST(SUM(net_value) AS DECIMAL(38,6)) AS day_value
+      FROM net_invoiced WHERE customer_code IS NOT NULL GROUP BY customer_code, date)
+SELECT a.customer_code, a.date, a.day_value, CAST(SUM(b.day_value) AS DECIMAL(38,6)) AS rolling_28d,
+       CAST(COUNT(*) AS INTEGER) AS days_active
+FROM d a JOIN d b ON b.customer_code = a.customer_code AND b.date BETWEEN a.date - INTERVAL 27 DAY AND a.date
+GROUP BY a.customer_code, a.date, a.day_value"""
+
+SALES_ROLLUP_BRANCH_CATEGORY_WEEK_SQL = f"""WITH {NET_INVOICED_ROWS_CTE}
+SELECT 0 AS level, branch, category, week, CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value, SUM(volume) AS volume, COUNT(*) AS lines
+FROM net_invoiced GROUP BY branch, category, week
+UNION ALL SELECT 1, branch, category, NULL, CAST(SUM(net_value) AS DECIMAL(38,6)), SUM(volume), COUNT(*) FROM net_invoiced GROUP BY branch, category
+UNION ALL SELECT 2, branch, NULL, NULL, CAST(SUM(net_value) AS DECIMAL(38,6)), SUM(volume), COUNT(*) FROM net_invoiced GROUP BY branch
+UNION ALL SELECT 3, NULL, NULL, NULL, CAST(COALESCE(SUM(net_value), 0) AS DECIMAL(38,6)), SUM(volume), COUNT(*) FROM net_invoiced"""
+
+ABC_PRODUCT_CLASSES_SQL = f"""WITH {NET_INVOICED_ROWS_CTE},
+s AS (SELECT product_code, CAST(SUM(net_value) AS DECIMAL(38,6)) AS net_value FROM net_invoiced
+      WHERE product_code IS NOT NULL GROUP BY product_code HAVING SUM(net_value) > 0),
+r AS (SELECT product_code, net_value,
+             CAST(row_number() OVER (ORDER BY net_value DESC, product_code) AS INTEGER) AS rank,
+             CAST(COALESCE(SUM(net_value) OVER (ORDER BY net_value DESC, product_code
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DOUBLE)
+               / CAST(SUM(net_value) OVER () AS DOUBLE) AS share_before
+      FROM s)
+SELECT *, CASE WHEN share_before < 0.80 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS class FROM r"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""WITH {PREPARED_INVOICES_CTE},
+l AS (SELECT * FROM prepared_invoices WHERE customer_code IS NOT NULL),
+p AS (SELECT customer_code, CAST((SELECT MAX(invoice_date) FROM l) - MAX(invoice_date) AS INTEGER) AS recency_days,
+             COUNT(DISTINCT invoice_no) AS frequency, CAST(SUM(amount) AS DECIMAL(38,4)) AS monetary
+      FROM l GROUP BY customer_code),
+n AS (SELECT COUNT(*) AS n FROM p)
+SELECT customer_code, recency_days, frequency, monetary,
+       CAST(GREATEST(1, LEAST(5, 6 - (1 + floor(5 * (SELECT COUNT(*) FROM p q WHERE q.recency_days < p.recency_days) / n)))) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (SELECT COUNT(*) FROM p q WHERE q.frequency < p.frequency) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (SELECT COUNT(*) FROM p q WHERE q.monetary < p.monetary) / n) AS INTEGER) AS m_score
+FROM p, n"""
+
+BASKET_PAIR_COUNTS_SQL = f"""
+WITH b AS (SELECT DISTINCT invoice_no, product_code FROM invoice_lines
+           WHERE {"item_type IS DISTINCT FROM 'ITM_SALES_TAX'"} AND invoice_no IS NOT NULL AND product_code IS NOT NULL)
+SELECT x.product_code AS product_a, y.product_code AS product_b, COUNT(*) AS invoices
+FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.product_code < y.product_code
+GROUP BY 1, 2 HAVING COUNT(*) >= 20"""
+
+PRODUCT_REACH_MONTH_SQL = f"""WITH {PREPARED_INVOICES_CTE},
+l AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, replace(product_code, '_old', '') AS product_code,
+             customer_code FROM prepared_invoices
+      WHERE amount > 0 AND customer_code IS NOT NULL AND product_code IS NOT NULL),
+m AS (SELECT month, COUNT(DISTINCT customer_code) AS buyers FROM l GROUP BY month)
+SELECT l.month, l.product_code, COUNT(DISTINCT l.customer_code) AS customers,
+       CAST(COUNT(DISTINCT l.customer_code) AS DOUBLE) / MAX(m.buyers) AS reach
+FROM l JOIN m ON m.month = l.month GROUP BY l.month, l.product_code"""
+
+SELLOUT_BY_CUSTOMER_MONTH_SQL = f"""WITH s AS ({NET_SELLOUT_SQL})
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, customer_code, product_code,
+       CAST(SUM(quantity) AS DECIMAL(38,4)) AS quantity, COUNT(DISTINCT document_number) AS documents
+FROM s GROUP BY 1, 2, 3"""

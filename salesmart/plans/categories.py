@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import is_blank
 from salesmart.operators.relational import keep_first
-from salesmart.plans.prepare import prepare_invoices, prepare_orders, return_stock_pivot
-from salesmart.plans.pricing import standard_price_list
+from salesmart.plans.prepare import (
+    PREPARED_INVOICES_CTE,
+    PREPARED_ORDERS_CTE,
+    RETURN_STOCK_PIVOT_CTE,
+    prepare_invoices,
+    prepare_orders,
+    return_stock_pivot,
+)
+from salesmart.plans.pricing import STANDARD_PRICE_LIST_CTE, standard_price_list
 from salesmart.sources.tables import Tables
 
 
@@ -119,3 +126,43 @@ def category_fanout_products(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS)
         F.coalesce("category_rows", F.lit(0)).cast("bigint").alias("category_rows"),
         F.coalesce("m0_rows", F.lit(0)).cast("bigint").alias("m0_rows"),
     ).where((F.col("category_rows") > 1) | (F.col("m0_rows") > 1))
+
+
+# Reference SQL (DuckDB) for the category jobs.
+PRODUCT_CATALOG_CTE = f"""{PREPARED_INVOICES_CTE}, {RETURN_STOCK_PIVOT_CTE}, {PREPARED_ORDERS_CTE},
+sightings AS (
+  SELECT product_code, description, 0 AS src, source_file AS f, source_row AS r,
+         CAST(NULL AS DATE) AS d, CAST(NULL AS VARCHAR) AS c, CAST(NULL AS VARCHAR) AS x
+  FROM prepared_invoices
+  UNION ALL
+  SELECT product_code, description, 1, NULL, NULL, return_date, customer_code, description
+  FROM return_stock_pivot
+  UNION ALL
+  SELECT product_code, description, 2, source_file, source_row, NULL, NULL, NULL
+  FROM prepared_orders
+),
+product_catalog AS (
+  SELECT product_code, COALESCE(description, '') AS description FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_code
+      ORDER BY src, f NULLS LAST, r NULLS LAST, d NULLS LAST, c NULLS LAST, x NULLS LAST) AS rn
+    FROM sightings) WHERE rn = 1
+)"""
+
+PRODUCT_CATALOG_SQL = f"WITH {PRODUCT_CATALOG_CTE} SELECT * FROM product_catalog"
+
+MISSING_CATEGORIES_SQL = f"""WITH {PRODUCT_CATALOG_CTE}
+SELECT p.product_code, p.description FROM product_catalog p
+WHERE NOT EXISTS (SELECT 1 FROM categories k WHERE k.product_code = p.product_code
+                  AND regexp_matches(COALESCE(k.category, ''), '[^ \\t\\n\\r\\f\\v]'))"""
+
+CATEGORY_CHOICES_SQL = """
+SELECT DISTINCT category FROM categories
+WHERE regexp_matches(COALESCE(category, ''), '[^ \\t\\n\\r\\f\\v]')"""
+
+CATEGORY_FANOUT_PRODUCTS_SQL = f"""WITH {STANDARD_PRICE_LIST_CTE},
+c AS (SELECT product_code, COUNT(*) AS n FROM categories GROUP BY product_code),
+m AS (SELECT product_code, COUNT(*) AS n FROM standard_price_list GROUP BY product_code)
+SELECT COALESCE(c.product_code, m.product_code) AS product_code,
+       COALESCE(c.n, 0) AS category_rows, COALESCE(m.n, 0) AS m0_rows
+FROM c FULL OUTER JOIN m ON c.product_code = m.product_code
+WHERE COALESCE(c.n, 0) > 1 OR COALESCE(m.n, 0) > 1"""

@@ -74,3 +74,26 @@ def consolidate_files(
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+# Reference SQL (DuckDB) for the consolidation jobs.
+CONSOLIDATE_CORRECTIONS_SQL = """
+SELECT invoice_key, return_key, clerk, logged_at, reason, flag, source_file, source_row
+FROM corrections c
+WHERE source_row <> (SELECT MIN(source_row) FROM corrections m WHERE m.source_file = c.source_file)"""
+
+FLAGGED_DUPLICATE_CORRECTIONS_SQL = f"""
+SELECT * FROM ({CONSOLIDATE_CORRECTIONS_SQL}) WHERE flag = 'DUPLICATE'"""
+
+CORRECTION_LOG_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS non_null FROM corrections" for c in CORRECTION_COLUMNS
+)
+
+CONSOLIDATE_RECEIPTS_SQL = "SELECT document_no, status, confirmed_date FROM receipts"
+
+PENDING_RECEIPTS_SQL = """
+SELECT document_no, COUNT(*) AS rows, COUNT(DISTINCT source_file) AS files,
+       COALESCE(array_to_string(list_sort(list_distinct(list(status))), '|'), '') AS statuses,
+       MAX(confirmed_date) AS last_date
+FROM receipts GROUP BY document_no
+HAVING COUNT(*) FILTER (WHERE status = 'Confirmed') = 0"""

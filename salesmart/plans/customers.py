@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import is_not, parse_mdy, route_fields
 from salesmart.operators.relational import filled_counts, keep_first
-from salesmart.plans.prepare import prepare_invoices
+from salesmart.plans.prepare import PREPARED_INVOICES_CTE, prepare_invoices
 from salesmart.sources.tables import Tables
 
 MASTER_LIST_COLUMNS = (
@@ -252,3 +252,155 @@ def route_strike_rate(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Data
         )
         .withColumn("strike_rate", F.col("visited").cast("double") / F.col("planned").cast("double"))
     )
+
+
+# Reference SQL (DuckDB) for the customer jobs.
+ROUTE_COVERAGE_FIELDS_CTE = """
+route_parts AS (
+  SELECT customer_code, route_code, string_split(route_code, '_') AS parts FROM routes
+),
+route_rest AS (
+  SELECT customer_code, route_code,
+         CASE WHEN route_code IS NULL THEN NULL ELSE COALESCE(parts[2], '') END AS coverage_day,
+         CASE WHEN route_code IS NULL THEN NULL ELSE array_to_string(parts[3:], '_') END AS rest
+  FROM route_parts
+),
+route_coverage_fields AS (
+  SELECT customer_code, route_code, coverage_day,
+         CASE rest WHEN 'WK1_WK3' THEN 'W1&W3' WHEN 'WK2_WK4' THEN 'W2&W4' ELSE rest END AS weekly_coverage,
+         CASE WHEN route_code IS NULL THEN NULL
+              WHEN rest LIKE '%WKLY%' THEN 'F4'
+              WHEN rest LIKE '%WK%' OR rest LIKE '%&%' THEN 'F2'
+              ELSE '' END AS freq
+  FROM route_rest
+)"""
+
+CUSTOMER_MASTER_LIST_CTE = ROUTE_COVERAGE_FIELDS_CTE + """,
+master_base AS (
+  SELECT c.*, CAST(try_strptime(c.created_date, '%m/%d/%Y') AS DATE) AS created,
+         r.route_code, r.coverage_day, r.weekly_coverage, r.freq
+  FROM customers c LEFT JOIN route_coverage_fields r ON r.customer_code = c.customer_code
+  WHERE c.status IS DISTINCT FROM 'Approval On Hold'
+),
+master_joined AS (
+  SELECT b.*, ag.account_group, s.supervisor
+  FROM master_base b
+  LEFT JOIN (SELECT classification, account_group FROM account_groups
+             WHERE source_row > 2 AND classification IS NOT NULL AND account_group IS NOT NULL) ag
+         ON ag.classification = b.classification
+  LEFT JOIN (SELECT rep_id, supervisor FROM supervisors
+             WHERE rep_id IS NOT NULL AND supervisor IS NOT NULL) s
+         ON s.rep_id = b.rep_id
+),
+master_ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_code
+    ORDER BY created ASC NULLS LAST, source_row ASC NULLS LAST, route_code ASC NULLS LAST,
+             account_group ASC NULLS LAST, supervisor ASC NULLS LAST) AS rn
+  FROM master_joined
+),
+customer_master_list AS (
+  SELECT branch, account_group, supervisor, rtm_model AS channel, rep_id, rep_name, customer_code,
+         customer_name, barangay, city, province, status, retail_environment, classification,
+         CASE WHEN status = 'Blocked/On hold' THEN 'NA' ELSE coverage_day END AS coverage_day,
+         CASE WHEN status = 'Blocked/On hold' THEN 'NA' ELSE weekly_coverage END AS weekly_coverage,
+         CAST(CASE WHEN status = 'Active/Approved' THEN 1 ELSE 0 END AS INTEGER) AS freq_count,
+         CASE WHEN status = 'Blocked/On hold' THEN 'NA' ELSE freq END AS freq,
+         created
+  FROM master_ranked WHERE rn = 1
+)"""
+
+ROUTE_COVERAGE_FIELDS_SQL = f"WITH {ROUTE_COVERAGE_FIELDS_CTE} SELECT * FROM route_coverage_fields"
+
+CUSTOMER_MASTER_LIST_SQL = f"""WITH {CUSTOMER_MASTER_LIST_CTE}
+SELECT * EXCLUDE (created) FROM customer_master_list"""
+
+CUSTOMER_LIST_FILLED_COUNTS_SQL = f"WITH {CUSTOMER_MASTER_LIST_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) <> '') AS filled"
+    f" FROM customer_master_list"
+    for c in MASTER_LIST_COLUMNS
+)
+
+CUSTOMERS_MISSING_LOOKUPS_SQL = """
+WITH ag AS (SELECT DISTINCT classification FROM account_groups
+            WHERE source_row > 2 AND classification IS NOT NULL AND account_group IS NOT NULL),
+     s AS (SELECT DISTINCT rep_id FROM supervisors WHERE rep_id IS NOT NULL AND supervisor IS NOT NULL),
+     flags AS (
+       SELECT c.customer_code, c.source_row, c.classification, c.rep_id,
+              NOT EXISTS (SELECT 1 FROM ag WHERE ag.classification = c.classification) AS missing_account_group,
+              NOT EXISTS (SELECT 1 FROM s WHERE s.rep_id = c.rep_id) AS missing_supervisor
+       FROM customers c)
+SELECT * FROM flags WHERE missing_account_group OR missing_supervisor"""
+
+CUSTOMER_CODE_CONFLICTS_SQL = """
+SELECT customer_code, COUNT(*) AS rows, COUNT(DISTINCT customer_name) AS distinct_names,
+       COUNT(DISTINCT rep_id) AS distinct_reps, COUNT(DISTINCT status) AS distinct_statuses,
+       MIN(CAST(try_strptime(created_date, '%m/%d/%Y') AS DATE)) AS first_created,
+       MAX(CAST(try_strptime(created_date, '%m/%d/%Y') AS DATE)) AS last_created
+FROM customers GROUP BY customer_code HAVING COUNT(*) >= 2"""
+
+CUSTOMER_HISTORY_VERSIONS_SQL = """
+WITH r AS (
+  SELECT *, CAST(try_strptime(created_date, '%m/%d/%Y') AS DATE) AS created FROM customers
+), d AS (
+  SELECT *, CASE WHEN LAG(created) OVER w IS NULL
+                   OR customer_name IS DISTINCT FROM LAG(customer_name) OVER w
+                   OR rep_id IS DISTINCT FROM LAG(rep_id) OVER w
+                   OR status IS DISTINCT FROM LAG(status) OVER w
+                   OR classification IS DISTINCT FROM LAG(classification) OVER w
+                   OR branch IS DISTINCT FROM LAG(branch) OVER w THEN 1 ELSE 0 END AS starts
+  FROM r WHERE created IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_code ORDER BY created, source_row)
+), v AS (
+  SELECT *, CAST(SUM(starts) OVER (PARTITION BY customer_code ORDER BY created, source_row
+                                   ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version
+  FROM d
+)
+SELECT customer_code, version, created AS valid_from,
+       LEAD(created) OVER (PARTITION BY customer_code ORDER BY version) AS valid_to,
+       LEAD(version) OVER (PARTITION BY customer_code ORDER BY version) IS NULL AS is_current,
+       customer_name, rep_id, status, classification, branch
+FROM v WHERE starts = 1"""
+
+FIRST_PURCHASE_LAG_SQL = f"""WITH {PREPARED_INVOICES_CTE},
+created AS (SELECT customer_code, MIN(CAST(try_strptime(created_date, '%m/%d/%Y') AS DATE)) AS created
+            FROM customers GROUP BY customer_code),
+firsts AS (SELECT customer_code, MIN(invoice_date) AS first_invoice FROM prepared_invoices GROUP BY customer_code)
+SELECT c.customer_code, c.created, f.first_invoice,
+       CAST(f.first_invoice - c.created AS INTEGER) AS lag_days
+FROM created c LEFT JOIN firsts f ON f.customer_code = c.customer_code
+WHERE c.created IS NOT NULL"""
+
+INACTIVE_ROUTED_CUSTOMERS_SQL = f"""WITH {PREPARED_INVOICES_CTE}, {CUSTOMER_MASTER_LIST_CTE},
+as_of AS (SELECT MAX(invoice_date) AS d FROM invoice_lines),
+last AS (SELECT customer_code, MAX(invoice_date) AS last_invoice_date FROM prepared_invoices, as_of
+         WHERE invoice_date <= as_of.d GROUP BY customer_code)
+SELECT m.customer_code, m.branch, m.rep_id, m.coverage_day, l.last_invoice_date
+FROM customer_master_list m LEFT JOIN last l ON l.customer_code = m.customer_code, as_of
+WHERE m.status = 'Active/Approved' AND m.coverage_day IS NOT NULL AND m.coverage_day <> ''
+  AND (l.last_invoice_date IS NULL OR l.last_invoice_date < as_of.d - INTERVAL 29 DAY)"""
+
+ROUTE_STRIKE_RATE_SQL = f"""WITH {PREPARED_INVOICES_CTE}, {CUSTOMER_MASTER_LIST_CTE},
+plans AS (
+  SELECT customer_code, rep_id, coverage_day, weekly_coverage,
+         list_transform(
+           list_filter(string_split_regex(COALESCE(weekly_coverage, ''), '[_&]'),
+                       lambda x: regexp_matches(x, '^WK?[0-9]+$')),
+           lambda x: CAST(regexp_extract(x, '[0-9]+') AS INTEGER)) AS weeks
+  FROM customer_master_list WHERE status = 'Active/Approved'
+),
+days AS (
+  SELECT date, upper(strftime(date, '%a')) AS weekday,
+         CAST((dayofmonth(date) - 1) // 7 + 1 AS INTEGER) AS nth
+  FROM calendar
+),
+planned AS (
+  SELECT d.date, p.customer_code, p.rep_id
+  FROM plans p JOIN days d ON p.coverage_day = d.weekday
+  WHERE COALESCE(p.weekly_coverage LIKE '%WKLY%', false) OR list_contains(p.weeks, d.nth)
+),
+visits AS (SELECT DISTINCT customer_code, invoice_date FROM prepared_invoices WHERE customer_code IS NOT NULL)
+SELECT p.date, p.rep_id, COUNT(*) AS planned, COUNT(v.customer_code) AS visited,
+       CAST(COUNT(v.customer_code) AS DOUBLE) / COUNT(*) AS strike_rate
+FROM planned p LEFT JOIN visits v ON v.customer_code = p.customer_code AND v.invoice_date = p.date
+GROUP BY p.date, p.rep_id"""

@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import document_key, is_not, stock_condition, strip_legacy, with_vat
-from salesmart.plans.prepare import goods_lines, prepare_invoices, prepare_orders, return_stock_pivot
-from salesmart.plans.pricing import standard_price_list
+from salesmart.plans.prepare import (
+    PREPARED_INVOICES_CTE,
+    PREPARED_ORDERS_CTE,
+    RETURN_STOCK_PIVOT_CTE,
+    goods_lines,
+    prepare_invoices,
+    prepare_orders,
+    return_stock_pivot,
+)
+from salesmart.plans.pricing import STANDARD_PRICE_LIST_CTE, standard_price_list
 from salesmart.schemas import REPORT_MONEY, SUMMED_MONEY
 from salesmart.sources.tables import Tables
 
@@ -284,3 +292,129 @@ def vat_breakdown_daily(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Da
         .withColumn("vat", F.col("gross").cast("double") - F.col("net_of_vat"))
         .select("invoice_date", "gross", "net_of_vat", "vat", "lines")
     )
+
+
+# Reference SQL (DuckDB) for the quality checks.
+_GOODS = "item_type IS DISTINCT FROM 'ITM_SALES_TAX'"
+
+LATE_EXPORTED_LINES_SQL = """
+SELECT invoice_date, CAST(exported_at AS DATE) AS export_date,
+       CAST(CAST(exported_at AS DATE) - invoice_date AS INTEGER) AS lag_days,
+       COUNT(*) AS lines, COUNT(DISTINCT invoice_no) AS invoices
+FROM invoice_lines
+WHERE CAST(exported_at AS DATE) - invoice_date > 2
+GROUP BY 1, 2, 3"""
+
+TAX_LINE_RECONCILIATION_SQL = f"""
+SELECT invoice_no, goods_amount, tax_amount,
+       CAST(goods_amount AS DOUBLE) * 12 / 112 AS expected_tax,
+       CAST(tax_amount AS DOUBLE) - CAST(goods_amount AS DOUBLE) * 12 / 112 AS difference
+FROM (SELECT invoice_no,
+             CAST(COALESCE(SUM(COALESCE(amount, 0)) FILTER (WHERE {_GOODS}), 0) AS DECIMAL(38,4)) AS goods_amount,
+             CAST(COALESCE(SUM(COALESCE(amount, 0)) FILTER (WHERE item_type = 'ITM_SALES_TAX'), 0) AS DECIMAL(38,4)) AS tax_amount
+      FROM invoice_lines WHERE invoice_no IS NOT NULL GROUP BY invoice_no)"""
+
+PRICE_DEVIATION_LINES_SQL = f"""WITH {STANDARD_PRICE_LIST_CTE},
+lp AS (SELECT product_code, arg_max(case_price, description) AS c, arg_max(subcase_price, description) AS s,
+              arg_max(piece_price, description) AS p
+       FROM standard_price_list GROUP BY product_code),
+l AS (
+  SELECT i.source_file, i.source_row, i.invoice_no, replace(i.product_code, '_old', '') AS product_code, i.uom,
+         CAST(i.amount AS DOUBLE) / CAST(i.quantity AS DOUBLE) AS unit_price,
+         CAST(CASE i.uom WHEN 'Case' THEN lp.c WHEN 'Subcase' THEN lp.s WHEN 'Piece' THEN lp.p END AS DOUBLE) AS list_price
+  FROM invoice_lines i JOIN lp ON lp.product_code = replace(i.product_code, '_old', '')
+  WHERE i.{_GOODS} AND i.amount IS NOT NULL AND i.quantity <> 0
+)
+SELECT DISTINCT *, unit_price / list_price - 1 AS deviation FROM l
+WHERE list_price IS NOT NULL AND list_price <> 0 AND abs(unit_price / list_price - 1) > 0.10"""
+
+INVOICE_AMOUNT_OUTLIERS_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT * FROM invoice_lines
+  WHERE {_GOODS} AND amount IS NOT NULL AND product_code IS NOT NULL AND uom IS NOT NULL AND quantity <> 0
+), u AS (SELECT *, CAST(amount AS DOUBLE) / CAST(quantity AS DOUBLE) AS unit_price FROM l),
+b AS (SELECT product_code, uom, quantile_cont(unit_price, 0.25) AS q1, quantile_cont(unit_price, 0.75) AS q3
+      FROM u GROUP BY product_code, uom HAVING COUNT(*) >= 4)
+SELECT u.source_file, u.source_row, u.product_code, u.uom, u.unit_price,
+       b.q1 - 3 * (b.q3 - b.q1) AS low, b.q3 + 3 * (b.q3 - b.q1) AS high
+FROM u JOIN b ON b.product_code = u.product_code AND b.uom = u.uom
+WHERE u.unit_price < b.q1 - 3 * (b.q3 - b.q1) OR u.unit_price > b.q3 + 3 * (b.q3 - b.q1)"""
+
+CORRECTION_IMPACT_SQL = f"""
+SELECT 'invoice' AS doc_type, invoice_date AS date, COUNT(*) AS lines,
+       CAST(SUM(COALESCE(amount, 0)) AS DECIMAL(38,6)) AS value
+FROM invoice_lines i
+WHERE {_GOODS} AND EXISTS (SELECT 1 FROM corrections c WHERE c.invoice_key = i.invoice_no || '_' || i.product_code)
+GROUP BY invoice_date
+UNION ALL
+SELECT 'return', return_date, COUNT(*), CAST(SUM(COALESCE(amount, 0) * 1.12) AS DECIMAL(38,6))
+FROM return_lines r
+WHERE EXISTS (SELECT 1 FROM corrections c WHERE c.return_key = r.return_no || '_' || r.product_code)
+GROUP BY return_date"""
+
+UNMATCHED_CORRECTIONS_SQL = f"""
+SELECT 'invoice' AS key_type, invoice_key AS key_value, COUNT(*) AS entries FROM corrections c
+WHERE invoice_key IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM invoice_lines i WHERE i.{_GOODS} AND i.invoice_no || '_' || i.product_code = c.invoice_key)
+GROUP BY invoice_key
+UNION ALL
+SELECT 'return', return_key, COUNT(*) FROM corrections c
+WHERE return_key IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM return_lines r WHERE r.return_no || '_' || r.product_code = c.return_key)
+GROUP BY return_key"""
+
+CALENDAR_DROPPED_LINES_SQL = f"""WITH {PREPARED_INVOICES_CTE}, {RETURN_STOCK_PIVOT_CTE}, {PREPARED_ORDERS_CTE},
+s AS (
+  SELECT 'invoice' AS source, invoice_date AS date, CAST(amount AS DECIMAL(38,6)) AS value FROM prepared_invoices
+  UNION ALL SELECT 'return', return_date, good_returns + bad_returns FROM return_stock_pivot
+  UNION ALL SELECT 'order', order_date, value FROM prepared_orders
+)
+SELECT source, date, COUNT(*) AS lines, CAST(SUM(value) AS DECIMAL(38,6)) AS value FROM s
+WHERE NOT EXISTS (SELECT 1 FROM calendar c WHERE c.date = s.date)
+GROUP BY source, date"""
+
+DUPLICATE_EXPORT_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source, source_file, source_row, copies FROM "
+    f"(SELECT *, COUNT(*) AS copies FROM {name} GROUP BY ALL) WHERE copies > 1"
+    for name in EXPORT_TABLES
+)
+
+FACILITY_STOCK_CONDITION_SQL = """
+SELECT facility,
+       NULLIF(regexp_extract(replace(facility, 'Virtual', 'FG'), '(^|[^A-Za-z0-9_])(FG|BO)([^A-Za-z0-9_]|$)', 2), '') AS condition,
+       COUNT(*) AS lines
+FROM return_lines GROUP BY facility"""
+
+INVOICES_WITHOUT_ORDER_SQL = f"""
+SELECT invoice_no, MIN(invoice_date) AS invoice_date, COUNT(*) AS lines,
+       CAST(SUM(COALESCE(amount, 0)) AS DECIMAL(38,4)) AS amount
+FROM invoice_lines i
+WHERE {_GOODS} AND (order_no IS NULL OR NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.order_no = i.order_no))
+GROUP BY invoice_no"""
+
+UNSERVED_INVOICED_ORDERS_SQL = f"""
+SELECT order_no, product_code, COUNT(*) AS lines,
+       CAST(SUM(COALESCE(amount, 0) * 1.12) AS DECIMAL(38,6)) AS value, MIN(order_date) AS first_date
+FROM order_lines o
+WHERE status = 'Invoiced' AND order_no IS NOT NULL AND product_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM invoice_lines i WHERE i.{_GOODS}
+                  AND i.order_no = o.order_no AND i.product_code = o.product_code)
+GROUP BY order_no, product_code"""
+
+ORDER_FULFILMENT_SQL = f"""
+WITH o AS (SELECT order_no, product_code, CAST(SUM(COALESCE(amount, 0) * 1.12) AS DECIMAL(38,6)) AS ordered
+           FROM order_lines WHERE status IS DISTINCT FROM 'Cancelled'
+             AND order_no IS NOT NULL AND product_code IS NOT NULL GROUP BY 1, 2),
+     i AS (SELECT order_no, product_code, SUM(COALESCE(amount, 0)) AS invoiced
+           FROM invoice_lines WHERE {_GOODS} GROUP BY 1, 2)
+SELECT o.order_no, o.product_code, o.ordered, CAST(COALESCE(i.invoiced, 0) AS DECIMAL(38,4)) AS invoiced,
+       CASE WHEN o.ordered = 0 THEN NULL
+            ELSE CAST(COALESCE(i.invoiced, 0) AS DOUBLE) / CAST(o.ordered AS DOUBLE) END AS fill_rate
+FROM o LEFT JOIN i ON i.order_no = o.order_no AND i.product_code = o.product_code"""
+
+VAT_BREAKDOWN_DAILY_SQL = f"""WITH {PREPARED_INVOICES_CTE}
+SELECT invoice_date, CAST(SUM(amount) AS DECIMAL(38,4)) AS gross,
+       CAST(SUM(amount) AS DOUBLE) / 1.12 AS net_of_vat,
+       CAST(SUM(amount) AS DOUBLE) - CAST(SUM(amount) AS DOUBLE) / 1.12 AS vat,
+       COUNT(*) AS lines
+FROM prepared_invoices GROUP BY invoice_date"""

@@ -53,3 +53,20 @@ def net_sellout(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
 def report_preview(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the net sell-out report under a total order (a top-n, no full sort)."""
     return net_sellout_rows(t, cfg).orderBy(*[F.col(c).asc_nulls_last() for c in PREVIEW_ORDER]).limit(n)
+
+
+# Reference SQL (DuckDB) for net sell-out and its preview.
+NET_SELLOUT_SQL = """
+SELECT invoice_no AS document_number, invoice_date AS transaction_date, employee_id, customer_code,
+       customer_name, item_code AS product_code, description, uom, quantity
+FROM invoice_lines WHERE item_type IS DISTINCT FROM 'ITM_SALES_TAX'
+UNION ALL
+SELECT return_no, return_date, employee_id, customer_code, customer_name, product_code, description, uom,
+       CAST(-abs(quantity) AS DECIMAL(18,4))
+FROM return_lines WHERE return_type IS DISTINCT FROM 'CUSTOMER_RETURN'"""
+
+REPORT_PREVIEW_SQL = f"""SELECT * FROM ({NET_SELLOUT_SQL})
+ORDER BY transaction_date NULLS LAST, document_number NULLS LAST, product_code NULLS LAST,
+         customer_code NULLS LAST, quantity NULLS LAST, employee_id NULLS LAST, customer_name NULLS LAST,
+         description NULLS LAST, uom NULLS LAST
+LIMIT 5"""
