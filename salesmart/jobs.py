@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.config import DEFAULT_SETTINGS
-from salesmart.plans import analysis, categories, consolidation, customers, prepare, pricing, quality, sales, sellout
+from salesmart.plans import analysis, categories, consolidation, customers, periods, prepare, pricing, quality, sales, sellout
 from salesmart.sources.tables import open_tables
 
 
@@ -287,3 +287,11 @@ def approx_distinct_customers_per_product(spark: SparkSession, root: str) -> Dat
 
 def approx_invoice_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analysis.approx_invoice_value_quantiles(_t(spark, root), DEFAULT_SETTINGS)
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.customer_clusters(_t(spark, root), DEFAULT_SETTINGS)
+
+
+def report_period_labels(spark: SparkSession, root: str) -> DataFrame:
+    return periods.report_period_labels(_t(spark, root))

@@ -639,3 +639,51 @@ SELLOUT_BY_CUSTOMER_MONTH_SQL = f"""WITH s AS ({NET_SELLOUT_SQL})
 SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, customer_code, product_code,
        CAST(SUM(quantity) AS DECIMAL(38,4)) AS quantity, COUNT(DISTINCT document_number) AS documents
 FROM s GROUP BY 1, 2, 3"""
+
+
+def customer_clusters(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, k: int = 4, max_rounds: int = 50) -> DataFrame:
+    """Segments of invoiced customers by k-means over their (r, f, m) scores.
+
+    Scores take values 1 to 5, so there are at most 125 distinct points whatever the
+    number of customers. Customers are first counted per distinct point on the cluster;
+    Lloyd's iterations then run on those weighted points (a fixed, bounded input) and the
+    resulting point-to-cluster map joins back to every customer.
+
+    Initial centres are the distinct points in ascending order taken at positions
+    floor(i x d / k); a point goes to the nearest centre (ties to the lower cluster); an
+    empty cluster keeps its centre; iterations stop when no assignment changes.
+    """
+    import numpy as np
+
+    scores = customer_rfm_scores(t, cfg)
+    spark = scores.sparkSession
+    dims = ["r_score", "f_score", "m_score"]
+    weighted = scores.groupBy(*dims).agg(F.count(F.lit(1)).alias("n")).orderBy(*dims).collect()
+    pts = np.array([[r[d] for d in dims] for r in weighted], dtype=float).reshape(-1, 3)
+    wts = np.array([r["n"] for r in weighted], dtype=float)
+    d = len(pts)
+    kk = min(k, d)
+    centres = pts[[(i * d) // kk for i in range(kk)]].copy() if kk else np.empty((0, 3))
+    assign = None
+    for _ in range(max_rounds):
+        if not kk:
+            break
+        dist = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        new = dist.argmin(axis=1)
+        if assign is not None and np.array_equal(new, assign):
+            break
+        assign = new
+        for c in range(kk):
+            members = assign == c
+            if members.any():
+                centres[c] = (pts[members] * wts[members, None]).sum(axis=0) / wts[members].sum()
+    rows = [
+        (int(p[0]), int(p[1]), int(p[2]), int(a), float(centres[a][0]), float(centres[a][1]), float(centres[a][2]))
+        for p, a in zip(pts, assign if assign is not None else [])
+    ]
+    mapping = spark.createDataFrame(
+        rows, "r_score int, f_score int, m_score int, cluster int, centre_r double, centre_f double, centre_m double"
+    )
+    return scores.join(F.broadcast(mapping), dims, "inner").select(
+        "customer_code", "cluster", "centre_r", "centre_f", "centre_m"
+    )
