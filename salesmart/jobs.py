@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.config import DEFAULT_SETTINGS
-from salesmart.plans import analysis, categories, consolidation, customers, periods, prepare, pricing, quality, sales, sellout
+from salesmart.plans import (
+    analysis,
+    categories,
+    consolidation,
+    customers,
+    periods,
+    prepare,
+    pricing,
+    quality,
+    runs,
+    sales,
+    sellout,
+)
+from salesmart.session import state_root
+from salesmart.sources import landing
 from salesmart.sources.tables import open_tables
 
 
@@ -295,3 +309,20 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def report_period_labels(spark: SparkSession, root: str) -> DataFrame:
     return periods.report_period_labels(_t(spark, root))
+
+
+# Scheduled runs. Output goes under the session's shared state folder (spark.checkpoint.dir).
+def daily_close(spark: SparkSession, root: str) -> DataFrame:
+    """Daily close for the latest invoice date of the exports under ``root``."""
+    return runs.daily_close(_t(spark, root), DEFAULT_SETTINGS, None, f"{state_root(spark)}/salesmart/daily")
+
+
+def month_end_close(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end close for the month of the latest invoice date."""
+    return runs.month_end_close(_t(spark, root), None, f"{state_root(spark)}/salesmart/month_end")
+
+
+def land_export_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Land the exports under the latest invoice date, quarantining incomplete rows."""
+    t = _t(spark, root)
+    return landing.land_export_tables(t, runs.latest_invoice_date(t), f"{state_root(spark)}/salesmart/landing")

@@ -22,6 +22,7 @@ from salesmart.plans.prepare import (
     return_stock_pivot,
 )
 from salesmart.plans.pricing import STANDARD_PRICE_LIST_CTE, standard_price_list
+from salesmart.sources.sinks import latest_version, read_snapshot, write_snapshot
 from salesmart.sources.tables import Tables
 
 
@@ -166,3 +167,16 @@ SELECT COALESCE(c.product_code, m.product_code) AS product_code,
        COALESCE(c.n, 0) AS category_rows, COALESCE(m.n, 0) AS m0_rows
 FROM c FULL OUTER JOIN m ON c.product_code = m.product_code
 WHERE COALESCE(c.n, 0) > 1 OR COALESCE(m.n, 0) > 1"""
+
+
+def publish_category_snapshot(categories: DataFrame, assignments: DataFrame, root: str) -> DataFrame:
+    """Apply ``assignments`` to ``categories`` and write the result as the next version of
+    the category reference under ``root``; later runs of the day read that version.
+
+    Returns the new snapshot as read back from storage.
+    """
+    spark = categories.sparkSession
+    current = latest_version(spark, root)
+    version = 0 if current is None else current + 1
+    write_snapshot(apply_category_assignments(categories, assignments), root, version)
+    return read_snapshot(spark, root, version)

@@ -11,6 +11,7 @@ from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import is_not, parse_mdy, route_fields
 from salesmart.operators.relational import filled_counts, keep_first
 from salesmart.plans.prepare import PREPARED_INVOICES_CTE, prepare_invoices
+from salesmart.sources.sinks import latest_version, read_snapshot, write_snapshot
 from salesmart.sources.tables import Tables
 
 MASTER_LIST_COLUMNS = (
@@ -153,19 +154,30 @@ def customer_history_versions(t: Tables) -> DataFrame:
     )
 
 
-def latest_customer_records(customers: DataFrame) -> DataFrame:
-    """Current state per customer code: its last row ordered by creation date (unknown
-    first) then source row. Replaying rows already applied changes nothing."""
-    rows = customers.select(
+def merge_customer_snapshot(updates: DataFrame, target_root: str) -> DataFrame:
+    """Upsert customer master rows into the current-state table at ``target_root``.
+
+    The stored state keeps each code's winning row with its ordering key (creation date,
+    source row), so applying rows again, in one batch or several, changes nothing. Each
+    merge writes a new snapshot version; readers of the previous version are unaffected.
+    Returns the merged state (one row per customer code) as read back from storage.
+    """
+    spark = updates.sparkSession
+    state_cols = ["customer_code", "customer_name", "rep_id", "status", "classification", "branch", "created_date", "source_row"]
+    current_version = latest_version(spark, target_root)
+    incoming = updates.select(*state_cols)
+    if current_version is not None:
+        incoming = read_snapshot(spark, target_root, current_version).select(*state_cols).unionByName(incoming)
+    rows = incoming.withColumn("created", parse_mdy("created_date"))
+    # Last in (created, unknown first; then source_row) == first in (created desc, unknown last; source_row desc).
+    order = [-F.datediff(F.col("created"), F.lit(date(1970, 1, 1))), -F.col("source_row")]
+    merged = keep_first(rows, ["customer_code"], order).drop("created")
+    version = 0 if current_version is None else current_version + 1
+    write_snapshot(merged, target_root, version)
+    return read_snapshot(spark, target_root, version).select(
         "customer_code", "customer_name", "rep_id", "status", "classification", "branch",
-        parse_mdy("created_date").alias("created"), "source_row",
+        parse_mdy("created_date").alias("created"),
     )
-    # Last in (created nulls first, source_row) == first in (created desc nulls last, source_row desc).
-    order = [
-        -F.datediff(F.col("created"), F.lit(date(1970, 1, 1))),
-        -F.col("source_row"),
-    ]
-    return keep_first(rows, ["customer_code"], order).drop("source_row")
 
 
 def first_purchase_lag(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

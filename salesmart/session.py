@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the reports rely on. Adaptive execution re-plans joins from measured sizes
@@ -31,13 +33,15 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Written reports, landed tables and stream checkpoints default to sub-folders of it, so
-    they survive the loss of any executor. Raises when the session names no such folder.
+    they survive the loss of any executor. A session in local mode without such a setting
+    gets a fresh folder on this machine (the only machine of that session); any other
+    session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or pass an explicit path"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("no shared folder configured: set spark.checkpoint.dir or pass explicit paths")
+        root = tempfile.mkdtemp(prefix="salesmart-state-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
