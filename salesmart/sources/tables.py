@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salesmart.schemas import TABLES
@@ -19,15 +18,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     Casting a numeric-looking code column to text keeps it exact ('1001', never '1001.0').
     """
     present = {c.lower(): c for c in df.columns}
-    cols: list[Column] = []
+    exprs: list[str] = []
     for field in schema.fields:
         src = present.pop(field.name.lower(), None)
-        if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
-    cols.extend(F.col(f"`{c}`") for c in present.values())
-    return df.select(*cols)
+        source = "NULL" if src is None else f"`{src}`"
+        exprs.append(f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    exprs.extend(f"`{c}`" for c in present.values())
+    return df.selectExpr(*exprs)
 
 
 class Tables:
@@ -61,9 +58,14 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             src = self._overrides.get(name)
-            df = src if isinstance(src, DataFrame) else self.spark.read.parquet(self.path(name))
             schema = TABLES.get(name)
-            self._cache[name] = conform(df, schema) if schema is not None else df
+            if isinstance(src, DataFrame):
+                df = conform(src, schema) if schema is not None else src
+            elif schema is not None:
+                df = self.spark.read.schema(schema).parquet(self.path(name))
+            else:
+                df = self.spark.read.parquet(self.path(name))
+            self._cache[name] = df
         return self._cache[name]
 
     def with_table(self, name: str, df_or_path: str | DataFrame) -> "Tables":
