@@ -66,14 +66,13 @@ def consolidate_files(
 ) -> DataFrame:
     """Stack Parquet batch files by column name in one multi-path scan.
 
-    Columns missing from a file read as null; ``columns`` projects the result (pruned down
-    to the scan). Repeats stay. ``source_file`` names the file each row came from.
+    Columns missing from a file read as null (schemas are merged); ``columns`` projects
+    the result, pruned down to the scan. Repeats stay. ``batch_file`` names the file
+    each row came from.
     """
     df = spark.read.option("mergeSchema", "true").parquet(*paths)
-    df = df.withColumn("source_file", F.coalesce(F.col("source_file"), F.input_file_name())) if "source_file" in df.columns else df.withColumn("source_file", F.input_file_name())
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+    df = df.withColumn("batch_file", F.col("_metadata.file_name"))
+    return df.select(*columns) if columns is not None else df
 
 
 # Reference SQL (DuckDB) for the consolidation jobs.
