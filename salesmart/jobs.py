@@ -15,6 +15,7 @@ from salesmart.plans import (
     categories,
     consolidation,
     customers,
+    forecast,
     periods,
     prepare,
     pricing,
@@ -326,3 +327,12 @@ def land_export_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land the exports under the latest invoice date, quarantining incomplete rows."""
     t = _t(spark, root)
     return landing.land_export_tables(t, runs.latest_invoice_date(t), f"{state_root(spark)}/salesmart/landing")
+
+
+# Forecasts and scores.
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.product_demand_forecast(_t(spark, root), DEFAULT_SETTINGS)
+
+
+def customer_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.customer_churn_model(_t(spark, root), DEFAULT_SETTINGS)
