@@ -99,3 +99,19 @@ def test_incremental_append_lands_each_line_once(spark, scratch_dir):
     landed = landing.landed_lines(spark, target)
     assert landed.count() == lines.select("source_file", "source_row").distinct().count()
     assert landed.groupBy("source_file", "source_row").count().where("count > 1").count() == 0
+
+
+def test_customer_history_appends_without_rewriting_closed_versions(spark, scratch_dir):
+    t = open_tables(spark, _root())
+    root = f"{scratch_dir}/history-{uuid.uuid4().hex}"
+    created = F.try_to_date(F.col("created_date"), "M/d/yyyy")
+    early = t.customers.where(created < F.lit(dt.date(2023, 1, 1)))
+    customers.update_customer_history(early, root).collect()
+    closed_before = sorted(tuple(r) for r in spark.read.parquet(f"{root}/closed").collect()) if early.count() else []
+    final = customers.update_customer_history(t.customers, root)
+    again = customers.update_customer_history(t.customers, root)
+    one_shot = customers.customer_history_versions(t)
+    assert sorted(map(repr, final.collect())) == sorted(map(repr, one_shot.collect()))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, one_shot.collect()))
+    closed_after = sorted(tuple(r) for r in spark.read.parquet(f"{root}/closed").collect())
+    assert all(row in closed_after for row in closed_before)
