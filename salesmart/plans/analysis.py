@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import month_start, strip_legacy
+from salesmart.operators.ranking import count_below
 from salesmart.plans.prepare import PREPARED_INVOICES_CTE, RETURN_STOCK_PIVOT_CTE, goods_lines, prepare_invoices, return_stock_pivot
 from salesmart.plans.sales import (
     NET_INVOICED_ROWS_CTE,
@@ -293,18 +294,13 @@ def abc_product_classes(
 def _score_below(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Add ``name`` = 1 + floor(5 x (rows with a strictly smaller ``measure``) / rows).
 
-    Rows are first reduced to one per distinct value with its count; the cumulative count
-    then runs over distinct values only, and the scores join back to the rows.
+    The counts of smaller values come from an exact ranged rank over the distinct values
+    (no single-task window); the scores join back to the rows by value.
     """
-    counts = df.groupBy(F.col(measure).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("_v")
-    below = counts.select(
-        "_v",
-        F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"),
-        F.sum("_c").over(Window.partitionBy()).alias("_n"),
-    ).select(
-        F.col("_v").alias(f"_{name}_v"),
-        (1 + F.floor(F.col("_below") * 5 / F.col("_n"))).cast("int").alias(name),
+    n = df.select(F.count(F.lit(1))).scalar()
+    below = count_below(df, measure, "_below").select(
+        F.col(measure).alias(f"_{name}_v"),
+        (1 + F.floor(F.col("_below") * 5 / n)).cast("int").alias(name),
     )
     return df.join(below, F.col(measure) == F.col(f"_{name}_v"), "left").drop(f"_{name}_v")
 
