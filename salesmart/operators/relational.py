@@ -22,11 +22,7 @@ def exclude_keys(df: DataFrame, key: Column, keys: DataFrame, keys_col: str) ->
     nothing more, and a row whose key is null is never removed.
     """
     listed = keys.select(F.col(keys_col).alias("_listed_key")).where(F.col("_listed_key").isNotNull())
-    return (
-        df.withColumn("_doc_key", key)
-        .join(listed, F.col("_doc_key") == F.col("_listed_key"), "left_anti")
-        .drop("_doc_key")
-    )
+    return df.join(listed, key == F.col("_listed_key"), "left_anti")
 
 
 def left_lookup(

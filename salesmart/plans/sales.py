@@ -70,33 +70,28 @@ def enrich_sales(
     as joining it after the outer joins.
     """
     calendar = t.calendar.select(F.col("date").alias("_cal_date"), "week")
-    rows = facts.join(calendar, F.col("date") == F.col("_cal_date"), "inner").drop("_cal_date")
-
     customers = t.customers.select(
         F.col("customer_code").alias("_cust_code"),
         *[F.col(src).alias(dst) for src, dst in _CUSTOMER_FIELDS.items()],
     )
-    rows = rows.join(
-        customers, F.col("customer_code").eqNullSafe(F.col("_cust_code")), "left"
-    ).drop("_cust_code")
-
     categories = t.categories.select(F.col("product_code").alias("_cat_code"), "category")
-    rows = rows.join(
-        categories, F.col("product_code").eqNullSafe(F.col("_cat_code")), "left"
-    ).drop("_cat_code")
-
     supervisors = t.supervisors.select(F.col("rep_id").alias("_sup_rep"), "supervisor")
-    rows = rows.join(
-        supervisors, F.col("employee_code").eqNullSafe(F.col("_sup_rep")), "left"
-    ).drop("_sup_rep")
-
-    rows = rows.withColumn("product_code", strip_legacy("product_code", cfg.legacy_marker))
     prices = case_prices(t, cfg).select(F.col("product_code").alias("_price_code"), "case_price")
-    rows = rows.join(prices, F.col("product_code") == F.col("_price_code"), "left").drop("_price_code")
-
-    return rows.withColumn("volume", case_volume(value_col, "case_price")).withColumn(
-        "rd_name", F.lit(cfg.distributor_name).cast("string")
+    rows = (
+        facts.join(calendar, F.col("date") == F.col("_cal_date"), "inner")
+        .join(customers, F.col("customer_code").eqNullSafe(F.col("_cust_code")), "left")
+        .join(categories, F.col("product_code").eqNullSafe(F.col("_cat_code")), "left")
+        .join(supervisors, F.col("employee_code").eqNullSafe(F.col("_sup_rep")), "left")
     )
+    stripped = strip_legacy("product_code", cfg.legacy_marker)
+    rows = rows.select(
+        "*",
+        stripped.alias("_stripped_code"),
+        F.lit(cfg.distributor_name).cast("string").alias("rd_name"),
+    ).join(prices, F.col("_stripped_code") == F.col("_price_code"), "left")
+    return rows.select(
+        "*", case_volume(value_col, "case_price").alias("volume")
+    ).withColumn("product_code", F.col("_stripped_code"))
 
 
 def _sorted(df: DataFrame) -> DataFrame:
