@@ -13,10 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, MONTH_END_SETTINGS, ReportSettings
-from salesmart.plans.customers import customer_list_filled_counts, customer_master_list
-from salesmart.plans.pricing import standard_price_list, van_price_list
-from salesmart.plans.sales import net_invoiced, net_invoiced_rows, report_totals, sales_orders, served_invoice
-from salesmart.plans.sellout import net_sellout
+from salesmart.plans.customers import CUSTOMER_MASTER_LIST_CTE, customer_list_filled_counts, customer_master_list
+from salesmart.plans.pricing import STANDARD_PRICE_LIST_CTE, VAN_PRICE_LIST_CTE, standard_price_list, van_price_list
+from salesmart.plans.sales import (
+    NET_INVOICED_ROWS_CTE,
+    SALES_ORDER_ROWS_CTE,
+    SERVED_INVOICE_ROWS_CTE,
+    net_invoiced,
+    net_invoiced_rows,
+    report_totals,
+    sales_orders,
+    served_invoice,
+)
+from salesmart.plans.sellout import NET_SELLOUT_SQL, net_sellout
 from salesmart.schemas import REPORT_MONEY
 from salesmart.sources.sinks import read_partition, write_partition
 from salesmart.sources.tables import Tables
@@ -147,3 +156,25 @@ def rerun_report_date(
     running it twice leaves the same output as one clean run.
     """
     return daily_close(t, cfg, report_date, output_root)
+
+
+# Reference SQL (DuckDB) for the control rows of the runs, built from the report CTEs; the
+# report date and the month default to the latest invoice date of the export.
+_LATEST = "(SELECT MAX(invoice_date) FROM invoice_lines)"
+
+DAILY_CLOSE_SQL = f"""
+WITH cml AS (WITH {CUSTOMER_MASTER_LIST_CTE} SELECT COUNT(*) AS n FROM customer_master_list),
+     m0 AS (WITH {STANDARD_PRICE_LIST_CTE} SELECT COUNT(*) AS n, SUM(case_price) AS v FROM standard_price_list),
+     m3 AS (WITH {VAN_PRICE_LIST_CTE} SELECT COUNT(*) AS n, SUM(case_price) AS v FROM van_price_list),
+     ni AS (WITH {NET_INVOICED_ROWS_CTE} SELECT COUNT(*) AS n, SUM(net_value) AS v FROM net_invoiced),
+     so AS (WITH {SALES_ORDER_ROWS_CTE} SELECT COUNT(*) AS n, SUM(value) AS v FROM sales_orders),
+     si AS (WITH {SERVED_INVOICE_ROWS_CTE} SELECT COUNT(*) AS n, SUM(value) AS v FROM served_invoice),
+     ns AS (SELECT COUNT(*) AS n, SUM(quantity) AS v FROM ({NET_SELLOUT_SQL}))
+SELECT report, {_LATEST} AS report_date, row_count, CAST(value_total AS DECIMAL(38,6)) AS value_total FROM (
+  SELECT 'customer_master_list' AS report, n AS row_count, NULL AS value_total FROM cml
+  UNION ALL SELECT 'standard_price_list', n, COALESCE(v, 0) FROM m0
+  UNION ALL SELECT 'van_price_list', n, COALESCE(v, 0) FROM m3
+  UNION ALL SELECT 'net_invoiced', n, COALESCE(v, 0) FROM ni
+  UNION ALL SELECT 'sales_orders', n, COALESCE(v, 0) FROM so
+  UNION ALL SELECT 'served_invoice', n, COALESCE(v, 0) FROM si
+  UNION ALL SELECT 'net_sellout', n, COALESCE(v, 0) FROM ns)"""

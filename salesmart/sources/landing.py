@@ -126,3 +126,19 @@ def _progress(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.schema("batch_id long, lines long").parquet(path)
     except AnalysisException:
         return None
+
+
+# Reference SQL (DuckDB) for the landing counts.
+def _landing_counts_sql(name: str, document: str, date_col: str) -> str:
+    blank = "NOT regexp_matches(COALESCE({c}, ''), '[^ \\t\\n\\r\\f\\v]')"
+    failed = " OR ".join(
+        [blank.format(c=document), f"{date_col} IS NULL", blank.format(c="customer_code"), blank.format(c="product_code")]
+    )
+    return (
+        f"SELECT '{name}' AS source, COUNT(*) AS rows_read, COUNT(*) FILTER (WHERE NOT ({failed})) AS rows_landed, "
+        f"COUNT(*) FILTER (WHERE {failed}) AS rows_quarantined, "
+        f"COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows FROM {name}"
+    )
+
+
+LAND_EXPORT_TABLES_SQL = "\nUNION ALL\n".join(_landing_counts_sql(n, d, c) for n, (d, c) in EXPORT_KEYS.items())

@@ -9,7 +9,8 @@ import pytest
 from conftest import data_dir
 from compare import assert_same
 from salesmart import jobs
-from salesmart.plans import analysis, categories, consolidation, customers, prepare, pricing, quality, sales, sellout
+from salesmart.plans import analysis, categories, consolidation, customers, periods, prepare, pricing, quality, runs, sales, sellout
+from salesmart.sources import landing
 
 CASES = {
     "prepared_invoices": (jobs.prepared_invoices, prepare.PREPARED_INVOICES_SQL),
@@ -75,6 +76,9 @@ CASES = {
     "basket_pair_counts": (jobs.basket_pair_counts, analysis.BASKET_PAIR_COUNTS_SQL),
     "product_reach_month": (jobs.product_reach_month, analysis.PRODUCT_REACH_MONTH_SQL),
     "sellout_by_customer_month": (jobs.sellout_by_customer_month, analysis.SELLOUT_BY_CUSTOMER_MONTH_SQL),
+    "report_period_labels": (jobs.report_period_labels, periods.REPORT_PERIOD_LABELS_SQL),
+    "daily_close": (jobs.daily_close, runs.DAILY_CLOSE_SQL),
+    "land_export_tables": (jobs.land_export_tables, landing.LAND_EXPORT_TABLES_SQL),
 }
 
 
