@@ -651,7 +651,9 @@ def customer_clusters(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, k: int
     """
     import numpy as np
 
-    scores = customer_rfm_scores(t, cfg)
+    # The scores feed both the weighted points and the join back: computed once and kept
+    # in the shared checkpoint folder.
+    scores = customer_rfm_scores(t, cfg).checkpoint(eager=True)
     spark = scores.sparkSession
     dims = ["r_score", "f_score", "m_score"]
     weighted = scores.groupBy(*dims).agg(F.count(F.lit(1)).alias("n")).orderBy(*dims).collect()

@@ -23,7 +23,6 @@ PREPARED_INVOICE_COLUMNS = (
     "invoice_date", "invoice_no", "order_no", "customer_code", "product_code",
     "description", "amount", "item_type",
 )
-PREPARED_ORDER_COLUMNS = ("order_date", "order_no", "customer_code", "product_code", "description", "value")
 RETURN_GROUP_KEYS = ("return_date", "customer_code", "product_code", "description")
 
 

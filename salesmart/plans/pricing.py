@@ -12,7 +12,6 @@ from salesmart.schemas import REPORT_MONEY
 from salesmart.sources.tables import Tables
 
 PRICE_UNITS = {"case_price": "Case", "subcase_price": "Subcase", "piece_price": "Piece"}
-PRICE_LIST_COLUMNS = ("product_code", "description", *PRICE_UNITS)
 
 
 def price_list(prices: DataFrame, keep: Column, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

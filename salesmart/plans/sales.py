@@ -26,18 +26,6 @@ from salesmart.plans.pricing import PRICE_REFERENCE_CTE, STANDARD_PRICE_LIST_CTE
 from salesmart.schemas import REPORT_MONEY
 from salesmart.sources.tables import Tables
 
-SERVED_COLUMNS = (
-    "rd_name", "date", "week", "branch", "employee_code", "employee_name", "channel",
-    "customer_code", "customer_name", "category", "product_code", "description", "volume",
-    "value", "supervisor", "channel_type",
-)
-NET_COLUMNS = (
-    "rd_name", "date", "week", "branch", "employee_code", "employee_name", "channel",
-    "customer_code", "customer_name", "category", "product_code", "description", "volume",
-    "net_value", "good_returns", "bad_returns", "channel_classification", "barangay", "town",
-    "province", "supervisor", "rtm_model",
-)
-
 # Customer-master columns carried into the reports, under their report names.
 _CUSTOMER_FIELDS = {
     "customer_name": "m_customer_name",
