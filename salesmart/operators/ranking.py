@@ -17,16 +17,20 @@ def count_below(df: DataFrame, measure: str, out: str = "below", ranges: int = 6
     """One row per distinct non-null ``measure`` value: the value, ``rows`` holding it and
     ``out`` = the number of rows of ``df`` whose value is strictly smaller.
 
-    ``ranges`` boundaries come from ``approxQuantile`` (a handful of numbers on the driver);
-    their accuracy only affects how evenly the work spreads, never the counts.
+    The ``ranges`` boundaries are approximate quantiles of the distinct values, computed in
+    the same plan as a scalar subquery; their accuracy only affects how evenly the work
+    spreads, never the counts.
     """
     counts = df.where(F.col(measure).isNotNull()).groupBy(F.col(measure).alias("_v")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(b for b in counts.approxQuantile("_v", probs, rel_err) if b is not None))
+    accuracy = max(100, int(1 / rel_err))
+    bounds = counts.select(F.percentile_approx(F.col("_v").cast("double"), probs, accuracy)).scalar()
     value = F.col("_v").cast("double")
-    rng = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= value)) if bounds else F.lit(0)
+    # The value's place among the distinct boundaries: the same for equal values and never
+    # smaller for a larger value, which is all the offsets below need.
+    rng = F.coalesce(F.array_position(F.sort_array(F.array_union(bounds, F.array(value))), value) - 1, F.lit(0))
     ranged = counts.withColumn("_range", rng.cast("int"))
     per_range = ranged.groupBy("_range").agg(F.sum("rows").alias("_n"))
     offsets = per_range.select(

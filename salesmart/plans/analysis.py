@@ -315,6 +315,9 @@ def customer_rfm_scores(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Da
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum("amount").cast(SUMMED_MONEY).alias("monetary"),
     )
+    # One pass over the invoice lines; the three rankings then read this per-customer
+    # table from the shared checkpoint folder instead of recomputing it.
+    per = per.checkpoint(eager=True)
     scored = _score_below(_score_below(_score_below(per, "recency_days", "_r"), "frequency", "f_score"), "monetary", "m_score")
     r_score = F.greatest(F.lit(1), F.least(F.lit(5), 6 - F.col("_r"))).cast("int")
     return scored.select(
