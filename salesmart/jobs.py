@@ -7,6 +7,8 @@ These are the entry points a scheduler or notebook calls; the functions they wra
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.config import DEFAULT_SETTINGS
@@ -26,6 +28,7 @@ from salesmart.plans import (
 )
 from salesmart.session import state_root
 from salesmart.sources import landing
+from salesmart.sources.sinks import partition_path, publish
 from salesmart.sources.tables import open_tables
 
 
@@ -33,6 +36,13 @@ def _t(spark: SparkSession, root: str):
     return open_tables(spark, root)
 
 
+def _published(spark: SparkSession, root: str, name: str) -> str:
+    """Output folder of a published table for the inputs under ``root``: stable per input
+    location, so running a job again replaces its earlier output."""
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{state_root(spark)}/salesmart/published/{name}/{key}"
+
+
 # Prepared facts and price lists.
 def prepared_invoices(spark: SparkSession, root: str) -> DataFrame:
     return prepare.prepare_invoices(_t(spark, root), DEFAULT_SETTINGS)
@@ -134,7 +144,11 @@ def product_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_categories(spark: SparkSession, root: str) -> DataFrame:
-    return categories.missing_categories(_t(spark, root), DEFAULT_SETTINGS)
+    """The category work list, published under the report date (the latest invoice date)."""
+    t = _t(spark, root)
+    report_date = runs.latest_invoice_date(t)
+    path = partition_path(_published(spark, root, "category_work_list"), "report_date", report_date)
+    return publish(categories.missing_categories(t, DEFAULT_SETTINGS), path)
 
 
 def category_choices(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +161,9 @@ def category_fanout_products(spark: SparkSession, root: str) -> DataFrame:
 
 # Batch files and the correction log.
 def consolidate_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return consolidation.consolidate_corrections(_t(spark, root))
+    """The clerks' logs stacked and written as one combined log."""
+    combined = consolidation.consolidate_corrections(_t(spark, root))
+    return publish(combined, _published(spark, root, "combined_corrections"))
 
 
 def flagged_duplicate_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +175,9 @@ def correction_log_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consolidate_receipts(spark: SparkSession, root: str) -> DataFrame:
-    return consolidation.consolidate_receipts(_t(spark, root))
+    """The goods-receipt batches stacked and written as one combined list."""
+    combined = consolidation.consolidate_receipts(_t(spark, root))
+    return publish(combined, _published(spark, root, "combined_receipts"))
 
 
 def pending_receipts(spark: SparkSession, root: str) -> DataFrame:

@@ -58,3 +58,10 @@ def write_snapshot(df: DataFrame, root: str, version: int) -> str:
     path = partition_path(root, "version", version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table at ``path`` (replacing an earlier run's) and return the
+    table as read back, with the same schema."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
