@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, MONTH_END_SETTINGS, ReportSettings
-from salesmart.plans.customers import CUSTOMER_MASTER_LIST_CTE, customer_list_filled_counts, customer_master_list
+from salesmart.operators.relational import filled_counts
+from salesmart.plans.customers import CUSTOMER_MASTER_LIST_CTE, MASTER_LIST_COLUMNS, customer_master_list
 from salesmart.plans.pricing import STANDARD_PRICE_LIST_CTE, VAN_PRICE_LIST_CTE, standard_price_list, van_price_list
 from salesmart.plans.sales import (
     NET_INVOICED_ROWS_CTE,
@@ -21,7 +22,7 @@ from salesmart.plans.sales import (
     SERVED_INVOICE_ROWS_CTE,
     net_invoiced,
     net_invoiced_rows,
-    report_totals,
+    report_totals_of,
     sales_orders,
     served_invoice,
 )
@@ -99,9 +100,15 @@ def daily_close(
     }
     for name, df in reports.items():
         write_partition(df, f"{output_root}/{name}", "report_date", report_date)
+
+    # Control tables come from the partitions just written, so they match the reports
+    # exactly and no report pipeline runs twice.
+    def written(name: str) -> DataFrame:
+        return read_partition(t.spark, f"{output_root}/{name}", "report_date", report_date)
+
     controls = {
-        "report_totals": report_totals(t, cfg),
-        "customer_list_filled_counts": customer_list_filled_counts(t, cfg),
+        "report_totals": report_totals_of(written("net_invoiced"), written("served_invoice"), written("sales_orders")),
+        "customer_list_filled_counts": filled_counts(written("customer_master_list").select(*MASTER_LIST_COLUMNS)),
         "correction_count": t.corrections.agg(F.count("invoice_key").alias("wrong_documents")),
     }
     for name, df in controls.items():

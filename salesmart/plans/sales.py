@@ -162,8 +162,9 @@ def unique_price_net_invoiced(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS)
     return net_invoiced(t, cfg.with_(unique_price=True))
 
 
-def report_totals(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Grand totals under the three sales reports (0 for an empty report)."""
+def report_totals_of(net: DataFrame, served: DataFrame, orders: DataFrame) -> DataFrame:
+    """Grand totals of given net-invoiced, served-invoice and sales-order rows (0 for an
+    empty report); used on freshly built reports or on reports read back from storage."""
     zero_money = F.lit(0).cast(REPORT_MONEY)
 
     def totals(df: DataFrame, name: str, value: str, returns: bool) -> DataFrame:
@@ -177,12 +178,17 @@ def report_totals(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFram
         )
 
     return (
-        totals(net_invoiced_rows(t, cfg), "net_invoiced", "net_value", True)
-        .unionByName(totals(served_invoice_rows(t, cfg), "served_invoice", "value", False))
-        .unionByName(totals(sales_order_rows(t, cfg), "sales_orders", "value", False))
+        totals(net, "net_invoiced", "net_value", True)
+        .unionByName(totals(served, "served_invoice", "value", False))
+        .unionByName(totals(orders, "sales_orders", "value", False))
     )
 
 
+def report_totals(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Grand totals under the three sales reports (0 for an empty report)."""
+    return report_totals_of(net_invoiced_rows(t, cfg), served_invoice_rows(t, cfg), sales_order_rows(t, cfg))
+
+
 # Reference SQL (DuckDB) for the sales reports, built from the shared fact and price CTEs.
 
 

@@ -31,6 +31,12 @@ def test_daily_close_rerun_replaces_only_its_date(spark, scratch_dir):
     totals = {r["report"]: r for r in first}
     assert totals["net_invoiced"]["row_count"] == expected
     assert totals["customer_master_list"]["value_total"] is None
+    controls = spark.read.parquet(f"{out}/controls/report_totals").where(F.col("report_date") == day)
+    # Volumes are double sums, equal up to summation order.
+    def rounded(rows):
+        return sorted((r["report"], round(r["volume"], 6), r["value"], r["good_returns"], r["bad_returns"]) for r in rows)
+
+    assert rounded(controls.collect()) == rounded(sales.report_totals(t).collect())
 
 
 def test_rerun_after_log_change_matches_clean_run(spark, scratch_dir):
