@@ -333,18 +333,18 @@ def report_period_labels(spark: SparkSession, root: str) -> DataFrame:
 # Scheduled runs. Output goes under the session's shared state folder (spark.checkpoint.dir).
 def daily_close(spark: SparkSession, root: str) -> DataFrame:
     """Daily close for the latest invoice date of the exports under ``root``."""
-    return runs.daily_close(_t(spark, root), DEFAULT_SETTINGS, None, f"{state_root(spark)}/salesmart/daily")
+    return runs.daily_close(_t(spark, root), DEFAULT_SETTINGS, None, _published(spark, root, "daily"))
 
 
 def month_end_close(spark: SparkSession, root: str) -> DataFrame:
     """Month-end close for the month of the latest invoice date."""
-    return runs.month_end_close(_t(spark, root), None, f"{state_root(spark)}/salesmart/month_end")
+    return runs.month_end_close(_t(spark, root), None, _published(spark, root, "month_end"))
 
 
 def land_export_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land the exports under the latest invoice date, quarantining incomplete rows."""
     t = _t(spark, root)
-    return landing.land_export_tables(t, runs.latest_invoice_date(t), f"{state_root(spark)}/salesmart/landing")
+    return landing.land_export_tables(t, runs.latest_invoice_date(t), _published(spark, root, "landing"))
 
 
 # Forecasts and scores.
