@@ -1,7 +1,8 @@
 """Sales analyses built on the reports: flashes, roll-ups, rankings, windows and scores.
 
-They read the unsorted report rows (``*_rows``), so no report sort is paid for before an
-aggregation. Repeated report rows (lookup fan-out) count each time, as in the reports.
+They read the report measures summed per (date, customer, product) before the lookup
+joins (``*_groups``), never the sorted reports; a group carries the number of report rows
+it stands for, so repeated rows (lookup fan-out) count each time, as in the reports.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from salesmart.plans.sales import (
     NET_INVOICED_ROWS_CTE,
     SALES_ORDER_ROWS_CTE,
     SERVED_INVOICE_ROWS_CTE,
-    net_invoiced_rows,
-    sales_order_rows,
-    served_invoice_rows,
+    net_invoiced_groups,
+    sales_order_groups,
+    served_invoice_groups,
 )
 from salesmart.plans.sellout import NET_SELLOUT_SQL, net_sellout_rows
 from salesmart.schemas import REPORT_MONEY, SUMMED_MONEY
@@ -38,13 +39,13 @@ def _money_sum(c: str | Column) -> Column:
 def branch_daily_flash(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per branch and day: served, good and bad returns, net value and volume, and the
     invoiced-order value. Both reports are stacked and grouped once (one shuffle)."""
-    net = net_invoiced_rows(t, cfg).select(
+    net = net_invoiced_groups(t, cfg).select(
         "branch", "date",
         (F.col("net_value") + F.col("good_returns") + F.col("bad_returns")).alias("served_value"),
         "good_returns", "bad_returns", "net_value",
         F.col("volume").alias("net_volume"), _zero().alias("order_value"),
     )
-    orders = sales_order_rows(t, cfg).select(
+    orders = sales_order_groups(t, cfg).select(
         "branch", "date", _zero().alias("served_value"), _zero().alias("good_returns"),
         _zero().alias("bad_returns"), _zero().alias("net_value"), F.lit(0.0).alias("net_volume"),
         F.col("value").alias("order_value"),
@@ -61,17 +62,17 @@ def branch_daily_flash(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Dat
 
 def weekly_sales_by_supervisor(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Net value, volume, customers served and lines per calendar week and supervisor."""
-    return net_invoiced_rows(t, cfg).groupBy("week", "supervisor").agg(
+    return net_invoiced_groups(t, cfg).groupBy("week", "supervisor").agg(
         _money_sum("net_value").alias("net_value"),
         F.sum("volume").alias("volume"),
         F.count_distinct("customer_code").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
     )
 
 
 def sales_by_category_week(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Net value, volume and distinct products per calendar week and category (as joined)."""
-    return net_invoiced_rows(t, cfg).groupBy("week", "category").agg(
+    return net_invoiced_groups(t, cfg).groupBy("week", "category").agg(
         _money_sum("net_value").alias("net_value"),
         F.sum("volume").alias("volume"),
         F.count_distinct("product_code").alias("products"),
@@ -91,7 +92,7 @@ def _top(df: DataFrame, group: str, measure: str, key: str, k: int) -> DataFrame
 def top_customers_by_branch(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest net value in each branch."""
     sums = (
-        net_invoiced_rows(t, cfg)
+        net_invoiced_groups(t, cfg)
         .where(F.col("customer_code").isNotNull())
         .groupBy("branch", "customer_code")
         .agg(_money_sum("net_value").alias("net_value"))
@@ -102,7 +103,7 @@ def top_customers_by_branch(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, k
 def top_products_by_volume(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, k: int = 20) -> DataFrame:
     """The ``k`` products with the highest net case volume in each month."""
     sums = (
-        net_invoiced_rows(t, cfg)
+        net_invoiced_groups(t, cfg)
         .where(F.col("product_code").isNotNull())
         .groupBy(month_start("date").alias("month"), "product_code")
         .agg(F.sum("volume").alias("volume"), _money_sum("net_value").alias("net_value"))
@@ -154,8 +155,8 @@ def bad_stock_share_by_product(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS
 
 def rep_productivity_week(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per rep and week of the served-invoice report: lines, customers, products, value, volume."""
-    return served_invoice_rows(t, cfg).groupBy("week", "employee_code").agg(
-        F.count(F.lit(1)).alias("lines"),
+    return served_invoice_groups(t, cfg).groupBy("week", "employee_code").agg(
+        F.sum("lines").alias("lines"),
         F.count_distinct("customer_code").alias("customers"),
         F.count_distinct("product_code").alias("products"),
         _money_sum("value").alias("value"),
@@ -168,7 +169,7 @@ def month_to_date_vs_prior(
 ) -> DataFrame:
     """Month-to-date net value per branch against the same days of the previous month
     (the prior window ends on the same day number, capped at that month's last day)."""
-    rows = net_invoiced_rows(t, cfg)
+    rows = net_invoiced_groups(t, cfg)
     as_of_col = F.lit(as_of) if as_of else rows.select(F.max("date")).scalar()
     cur_start = F.trunc(as_of_col, "month")
     prior_start = F.add_months(cur_start, -1)
@@ -193,7 +194,7 @@ def month_to_date_vs_prior(
 
 def running_mtd_by_branch(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily net value per branch with its running month-to-date total."""
-    daily = net_invoiced_rows(t, cfg).groupBy("branch", "date").agg(_money_sum("net_value").alias("day_value"))
+    daily = net_invoiced_groups(t, cfg).groupBy("branch", "date").agg(_money_sum("net_value").alias("day_value"))
     w = Window.partitionBy("branch", month_start("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("running_mtd", F.sum("day_value").over(w).cast(REPORT_MONEY))
 
@@ -234,7 +235,7 @@ def rolling_four_week_customer(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS
     one row per day of the customer's history.
     """
     daily = (
-        net_invoiced_rows(t, cfg)
+        net_invoiced_groups(t, cfg)
         .where(F.col("customer_code").isNotNull())
         .groupBy("customer_code", "date")
         .agg(_money_sum("net_value").alias("day_value"))
@@ -251,10 +252,10 @@ def rolling_four_week_customer(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS
 def sales_rollup_branch_category_week(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Net value, volume and lines rolled up from (branch, category, week) to (branch,
     category), branch and a grand total; ``level`` tells rolled-up columns from nulls."""
-    rolled = net_invoiced_rows(t, cfg).rollup("branch", "category", "week").agg(
+    rolled = net_invoiced_groups(t, cfg).rollup("branch", "category", "week").agg(
         _money_sum("net_value").alias("net_value"),
         F.sum("volume").alias("volume"),
-        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)
@@ -271,7 +272,7 @@ def abc_product_classes(
     catalog), not over report rows.
     """
     sums = (
-        net_invoiced_rows(t, cfg)
+        net_invoiced_groups(t, cfg)
         .where(F.col("product_code").isNotNull())
         .groupBy("product_code")
         .agg(_money_sum("net_value").alias("net_value"))

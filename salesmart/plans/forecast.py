@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import parse_mdy
 from salesmart.plans.prepare import prepare_invoices, return_stock_pivot
-from salesmart.plans.sales import net_invoiced_rows
+from salesmart.plans.sales import net_invoiced_groups
 from salesmart.sources.tables import Tables
 
 _EPOCH = date(1970, 1, 5)  # a Monday: week numbers count whole weeks from it
@@ -26,7 +26,7 @@ _EPOCH = date(1970, 1, 5)  # a Monday: week numbers count whole weeks from it
 def weekly_volume(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Net case volume per product, branch and week (weeks start on Monday), with every
     week between a series' first and last sale present (0 when nothing sold)."""
-    rows = net_invoiced_rows(t, cfg).where(F.col("product_code").isNotNull())
+    rows = net_invoiced_groups(t, cfg).where(F.col("product_code").isNotNull())
     sums = rows.groupBy(
         "product_code", "branch", F.date_trunc("week", F.col("date")).cast("date").alias("week_start")
     ).agg(F.sum("volume").alias("volume"))

@@ -152,6 +152,62 @@ def net_invoiced_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Data
     )
 
 
+def _grouped_facts(facts: DataFrame, measures: list[str]) -> DataFrame:
+    """Facts summed per (date, customer, product as exported) with their line count.
+
+    Every enrichment join keys on these three columns (or on attributes they determine),
+    the measures are additive and the case volume is linear in value, so enriching the
+    sums gives the same totals as enriching each line, with far fewer rows in the joins.
+    """
+    return facts.groupBy("date", "customer_code", "product_code").agg(
+        *[F.sum(m).cast(REPORT_MONEY).alias(m) for m in measures], F.count(F.lit(1)).alias("lines")
+    )
+
+
+_GROUP_COLUMNS = ("date", "week", "branch", "employee_code", "customer_code", "category", "product_code", "supervisor")
+
+
+def net_invoiced_groups(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Net-invoiced measures per (date, customer, product) after enrichment, with ``lines``
+    = the number of report rows they stand for; sums over them equal sums over the report."""
+    zero = F.lit(0).cast(REPORT_MONEY)
+    served = prepare_invoices(t, cfg).select(
+        F.col("invoice_date").alias("date"), "customer_code", "product_code",
+        F.col("amount").cast(REPORT_MONEY).alias("served"), zero.alias("good_returns"), zero.alias("bad_returns"),
+    )
+    returns = return_stock_pivot(t, cfg).select(
+        F.col("return_date").alias("date"), "customer_code", "product_code",
+        zero.alias("served"), "good_returns", "bad_returns",
+    )
+    groups = _grouped_facts(served.unionByName(returns), ["served", "good_returns", "bad_returns"]).withColumn(
+        "net_value", (F.col("served") - F.col("good_returns") - F.col("bad_returns")).cast(REPORT_MONEY)
+    )
+    rows = enrich_sales(groups, t, "net_value", cfg)
+    # A group joined to several lookup rows stands for that many report rows per line.
+    return rows.select(
+        *_GROUP_COLUMNS, "net_value", "good_returns", "bad_returns", "volume", "lines"
+    )
+
+
+def served_invoice_groups(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Served-invoice measures per (date, customer, product) after enrichment, with ``lines``."""
+    facts = prepare_invoices(t, cfg).select(
+        F.col("invoice_date").alias("date"), "customer_code", "product_code",
+        F.col("amount").cast(REPORT_MONEY).alias("value"),
+    )
+    rows = enrich_sales(_grouped_facts(facts, ["value"]), t, "value", cfg)
+    return rows.select(*_GROUP_COLUMNS, "value", "volume", "lines")
+
+
+def sales_order_groups(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Sales-order measures per (date, customer, product) after enrichment, with ``lines``."""
+    facts = prepare_orders(t, cfg).select(
+        F.col("order_date").alias("date"), "customer_code", "product_code", "value"
+    )
+    rows = enrich_sales(_grouped_facts(facts, ["value"]), t, "value", cfg)
+    return rows.select(*_GROUP_COLUMNS, "value", "volume", "lines")
+
+
 def net_invoiced(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Net-invoiced report: served lines and return groups, enriched, by date and customer."""
     return _sorted(net_invoiced_rows(t, cfg))
