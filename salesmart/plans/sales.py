@@ -242,7 +242,7 @@ def report_totals_of(net: DataFrame, served: DataFrame, orders: DataFrame) -> Da
 
 def report_totals(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Grand totals under the three sales reports (0 for an empty report)."""
-    return report_totals_of(net_invoiced_rows(t, cfg), served_invoice_rows(t, cfg), sales_order_rows(t, cfg))
+    return report_totals_of(net_invoiced_groups(t, cfg), served_invoice_groups(t, cfg), sales_order_groups(t, cfg))
 
 
 # Reference SQL (DuckDB) for the sales reports, built from the shared fact and price CTEs.
