@@ -13,6 +13,7 @@ import os
 import re
 import uuid
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,13 @@ def _encoder(spec: str) -> _Words:
     return _encoders[hash(spec)]
 
 
+def token_counter(spark: SparkSession, tokenizer_file: str) -> Callable[[], Callable[[str], int]]:
+    """For use inside tasks: makes a function that counts the tokens of a text."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = spark.sparkContext.broadcast(f.read())
+    return lambda: lambda text: len(_encoder(spec.value).encode(text)) // 4
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
     """Encodes the texts, ends each document with ``end_id`` and writes the files to ``path``.
 
