@@ -198,9 +198,9 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, into: str = "toxicity") -> DataFrame:
     """``docs`` with a toxicity score, by a model learnt from labels that are not held out."""
-    return with_scores(docs, fit(labelled_sample(docs, labels.where(~held_out()))))
+    return with_scores(docs, fit(labelled_sample(docs, labels.where(~held_out()))), into)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
