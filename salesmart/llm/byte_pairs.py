@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from salesmart.llm.arrow_rows import RecentCache, integer_lists, values, with_columns
 
 END = " "  # marks the end of a word; the byte alphabet of the vocabulary has no space
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 300_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 200_000
 
 
 def _western(text: str) -> bool:
@@ -53,11 +53,8 @@ class PairEncoder:
         model = parsed["model"]
         self._suffix = model.get("end_of_word_suffix") or ""
         vocab = model["vocab"]
-        self._text = {i: token for token, i in vocab.items()}
-        self._text.update({t["id"]: t["content"] for t in parsed["added_tokens"]})
         self._added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self._split_added = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")") if self._added else None
-        self._plain_decoder = parsed.get("decoder") is None
         self._load_merges(vocab, model["merges"])
         self._load_automaton(vocab)
         self._load_rules(parsed)
@@ -174,8 +171,18 @@ class PairEncoder:
                 out.append(self._encode_chunk(part))
         return b"".join(out)
 
+
+class Decoder:
+    """Turns ids into text. A file without a decoder of its own has tokens joined by blanks."""
+
+    def __init__(self, spec: str):
+        parsed = json.loads(spec)
+        self._library = Tokenizer.from_str(spec) if parsed.get("decoder") else None
+        self._text = {i: token for token, i in parsed["model"]["vocab"].items()}
+        self._text.update({t["id"]: t["content"] for t in parsed["added_tokens"]})
+
     def decode(self, ids: list[int]) -> str:
-        if self._plain_decoder:
+        if self._library is None:
             return " ".join(map(self._text.__getitem__, ids))
         return self._library.decode(ids, skip_special_tokens=False)
 
@@ -226,11 +233,11 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", int
     spec = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_file))
 
     def decode(batches):
-        encoder = _encoder(spec.value)
+        decoder = Decoder(spec.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                texts = pa.array([encoder.decode(i) for i in integer_lists(part.column(ids))], pa.string())
+                texts = pa.array([decoder.decode(i) for i in integer_lists(part.column(ids))], pa.string())
                 yield with_columns(part, {into: texts})
 
     kept = [f for f in docs.schema.fields if f.name != into]
