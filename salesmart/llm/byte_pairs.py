@@ -31,7 +31,17 @@ CACHED_WORDS = 250_000
 CACHED_PAIRS = 200_000
 
 
-def _western(text: str) -> bool:
+# In the byte alphabet printable bytes stand for themselves, others for characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_ALPHABET = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def in_bytes(text: str) -> str:
+    """The text's UTF-8 bytes in the byte alphabet of byte-level vocabularies."""
+    return text.encode().decode("latin-1").translate(_ALPHABET)
+
+
+def western(text: str) -> bool:
     """Whether all characters are of Latin-1, where lower-casing needs no context."""
     if text.isascii():
         return True
@@ -138,17 +148,13 @@ class PairEncoder:
         self._cut = None
         if kinds == ["NFC", "Replace", "Lowercase"] and [p["type"] for p in splits] == ["Split", "ByteLevel"] and splits[0]["invert"]:
             self._cut = regex.compile(splits[0]["pattern"]["Regex"])
-        # The printable bytes stand for themselves, the others for characters from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        self._alphabet = {b: 256 + k for k, b in enumerate(others)}
 
     def _words(self, text: str) -> list[str]:
         """Words of a text by the tokenizer's own rules, in the byte alphabet."""
-        if self._cut is not None and text.isprintable() and _western(text):
+        if self._cut is not None and text.isprintable() and western(text):
             text = text.lower()
             words = [text] if text.isalpha() else self._cut.findall(text)
-            return words if text.isascii() else [w.encode().decode("latin-1").translate(self._alphabet) for w in words]
+            return words if text.isascii() else list(map(in_bytes, words))
         if self._library.normalizer is not None:
             text = self._library.normalizer.normalize_str(text)
         return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)] if text else []
@@ -165,7 +171,7 @@ class PairEncoder:
             if part in self._added:
                 out.append(pack("<i", self._added[part]))
             elif self._drops_space:
-                part = part.lower() if self._cut is not None and _western(part) else part
+                part = part.lower() if self._cut is not None and western(part) else part
                 out += self._chunk.all(part.replace("\n", " ").split(" "))
             else:
                 out.append(self._encode_chunk(part))

@@ -9,11 +9,14 @@ tokens of a few documents, or the counters without any tokens.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 import zlib
 from collections.abc import Callable
+from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm.arrow_rows import RecentCache, values
+from salesmart.llm.byte_pairs import in_bytes, western
+from salesmart.llm.small_tables import join_small
 from salesmart.session import state_root
 
 ROW_GROUP_BYTES = 16 << 20
@@ -45,7 +50,21 @@ class _Words:
         self._library.no_truncation()
         self._library.no_padding()
         self._added = [t.content for t in self._library.get_added_tokens_decoder().values()]
-        self._known = RecentCache(self._encode, CACHED_WORDS)
+        parsed = json.loads(spec)
+        self._byte_level = parsed.get("normalizer") is None and parsed["pre_tokenizer"]["type"] == "ByteLevel"
+        self._known = RecentCache(self._encode_word, CACHED_WORDS)
+
+    def _encode_word(self, text: str) -> bytes:
+        """Line ends and closing marks are tokens of their own behind a letter or digit."""
+        lines = text.split("\n")
+        if len(lines) > 1 and all(lines) and not any(a[-1].isspace() or b[0].isspace() for a, b in pairwise(lines)):
+            return self._known.one("\n").join(map(self._known.one, lines))
+        if text[-1:] in (".", ",") and text[-2:-1].isalnum():
+            return self._known.one(text[:-1]) + self._known.one(text[-1])
+        if self._byte_level and text.removeprefix(" ").isalpha() and western(text):
+            tokens = self._library.model.tokenize(in_bytes(text))
+            return pack(f"<{len(tokens)}I", *(t.id for t in tokens))
+        return self._encode(text)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -128,8 +147,10 @@ def read_starts(spark: SparkSession, path: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents with ``start``, the number of ids of all documents before them, and tokens."""
+    state_root(spark)
     rows = spark.read.schema(FILE_SCHEMA).parquet(path).withColumn("file", F.col("_metadata.file_name"))
-    return (rows.join(read_starts(spark, path), "file")
+    starts = read_starts(spark, path).withColumnRenamed("file", "in_file").checkpoint()
+    return (join_small(rows, starts, F.col("file") == F.col("in_file"))
             .select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "token_ids"))
 
 
