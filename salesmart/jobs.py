@@ -343,7 +343,7 @@ def month_end_close(spark: SparkSession, root: str) -> DataFrame:
 
 def land_export_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land the exports under the latest invoice date, quarantining incomplete rows."""
-    t = _t(spark, root)
+    t = open_tables(spark, root, as_written=True)
     return landing.land_export_tables(t, runs.latest_invoice_date(t), _published(spark, root, "landing"))
 
 

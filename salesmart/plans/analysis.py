@@ -410,14 +410,15 @@ def product_reach_month(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Da
     """Numeric distribution: share of the month's buying customers that bought each product."""
     lines = (
         prepare_invoices(t, cfg)
-        .where((F.col("amount") > 0) & F.col("customer_code").isNotNull() & F.col("product_code").isNotNull())
+        .where((F.col("amount") > 0) & F.col("customer_code").isNotNull())
         .select(
             month_start("invoice_date").alias("month"),
             strip_legacy("product_code", cfg.legacy_marker).alias("product_code"),
             "customer_code",
         )
     )
-    per_product = lines.groupBy("month", "product_code").agg(F.count_distinct("customer_code").alias("customers"))
+    bought = lines.where("product_code is not null")
+    per_product = bought.groupBy("month", "product_code").agg(F.count_distinct("customer_code").alias("customers"))
     buyers = lines.groupBy(F.col("month").alias("_m")).agg(F.count_distinct("customer_code").alias("_buyers"))
     return per_product.join(buyers, F.col("month") == F.col("_m"), "inner").select(
         "month", "product_code", "customers",
@@ -629,11 +630,11 @@ GROUP BY 1, 2 HAVING COUNT(*) >= 20"""
 PRODUCT_REACH_MONTH_SQL = f"""WITH {PREPARED_INVOICES_CTE},
 l AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, replace(product_code, '_old', '') AS product_code,
              customer_code FROM prepared_invoices
-      WHERE amount > 0 AND customer_code IS NOT NULL AND product_code IS NOT NULL),
+      WHERE amount > 0 AND customer_code IS NOT NULL),
 m AS (SELECT month, COUNT(DISTINCT customer_code) AS buyers FROM l GROUP BY month)
 SELECT l.month, l.product_code, COUNT(DISTINCT l.customer_code) AS customers,
        CAST(COUNT(DISTINCT l.customer_code) AS DOUBLE) / MAX(m.buyers) AS reach
-FROM l JOIN m ON m.month = l.month GROUP BY l.month, l.product_code"""
+FROM l JOIN m ON m.month = l.month WHERE l.product_code IS NOT NULL GROUP BY l.month, l.product_code"""
 
 SELLOUT_BY_CUSTOMER_MONTH_SQL = f"""WITH s AS ({NET_SELLOUT_SQL})
 SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, customer_code, product_code,

@@ -86,7 +86,7 @@ def apply_category_assignments(categories: DataFrame, assignments: DataFrame) ->
     ``assignments`` has product_code, description, category and seq. Categories are
     trimmed of outer spaces and blank ones ignored; per code the greatest seq wins. Every
     row of an assigned code takes the assigned category and description; assigned codes
-    not in the reference are appended once, other columns null. Applying the same
+    not in the reference are appended once, other columns null. A null code is a code. Applying the same
     assignments again changes nothing.
     """
     answers = assignments.select(
@@ -96,16 +96,17 @@ def apply_category_assignments(categories: DataFrame, assignments: DataFrame) ->
         F.col("product_code").alias("_a_code"),
         F.col("description").alias("_a_desc"),
         F.col("category").alias("_a_cat"),
+        F.lit(True).alias("_answered"),
     )
     extra = [c for c in categories.columns if c not in ("product_code", "description", "category")]
-    updated = categories.join(latest, F.col("product_code") == F.col("_a_code"), "left").select(
+    updated = categories.join(latest, F.col("product_code").eqNullSafe(F.col("_a_code")), "left").select(
         "product_code",
-        F.when(F.col("_a_code").isNotNull(), F.col("_a_desc")).otherwise(F.col("description")).alias("description"),
-        F.when(F.col("_a_code").isNotNull(), F.col("_a_cat")).otherwise(F.col("category")).alias("category"),
+        F.when(F.col("_answered"), F.col("_a_desc")).otherwise(F.col("description")).alias("description"),
+        F.when(F.col("_answered"), F.col("_a_cat")).otherwise(F.col("category")).alias("category"),
         *extra,
     )
     known = categories.select(F.col("product_code").alias("_k_code")).distinct()
-    inserted = latest.join(known, F.col("_a_code") == F.col("_k_code"), "left_anti").select(
+    inserted = latest.join(known, F.col("_a_code").eqNullSafe(F.col("_k_code")), "left_anti").select(
         F.col("_a_code").alias("product_code"),
         F.col("_a_desc").alias("description"),
         F.col("_a_cat").alias("category"),

@@ -25,13 +25,14 @@ _EPOCH = date(1970, 1, 5)  # a Monday: week numbers count whole weeks from it
 
 def weekly_volume(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Net case volume per product, branch and week (weeks start on Monday), with every
-    week between a series' first and last sale present (0 when nothing sold)."""
+    week from a series' first sale to the last week of the data present (0 when nothing sold)."""
     rows = net_invoiced_groups(t, cfg).where(F.col("product_code").isNotNull())
     sums = rows.groupBy(
         "product_code", "branch", F.date_trunc("week", F.col("date")).cast("date").alias("week_start")
     ).agg(F.sum("volume").alias("volume"))
+    last_week = sums.agg(F.max("week_start")).first()[0]
     spans = sums.groupBy("product_code", "branch").agg(
-        F.min("week_start").alias("_first"), F.max("week_start").alias("_last")
+        F.min("week_start").alias("_first"), F.lit(last_week).cast("date").alias("_last")
     )
     grid = spans.select(
         "product_code", "branch",

@@ -32,7 +32,7 @@ def late_exported_lines(t: Tables, max_lag: int = 2) -> DataFrame:
     """Invoice lines exported more than ``max_lag`` days after their invoice date, counted
     per invoice date and export date (tax lines and repeats included)."""
     lines = t.invoice_lines.select(
-        "invoice_date", "invoice_no", F.to_date("exported_at").alias("export_date")
+        "invoice_date", "invoice_no", F.to_date(F.to_utc_timestamp("exported_at", F.current_timezone())).alias("export_date")
     ).withColumn("lag_days", F.datediff("export_date", "invoice_date").cast("int"))
     return (
         lines.where(F.col("lag_days") > max_lag)

@@ -41,7 +41,9 @@ class Tables:
         spark: SparkSession,
         root: str | None,
         overrides: Mapping[str, str | DataFrame] | None = None,
+        as_written: bool = False,
     ):
+        self._as_written = as_written
         self.spark = spark
         self.root = root.rstrip("/") if root else root
         self._overrides = dict(overrides or {})
@@ -61,6 +63,8 @@ class Tables:
             schema = TABLES.get(name)
             if isinstance(src, DataFrame):
                 df = conform(src, schema) if schema is not None else src
+            elif schema is not None and self._as_written:
+                df = conform(self.spark.read.parquet(self.path(name)), schema)
             elif schema is not None:
                 df = self.spark.read.schema(schema).parquet(self.path(name))
             else:
@@ -72,7 +76,7 @@ class Tables:
         """A copy of this snapshot with one table replaced."""
         overrides = dict(self._overrides)
         overrides[name] = df_or_path
-        return Tables(self.spark, self.root, overrides)
+        return Tables(self.spark, self.root, overrides, self._as_written)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -80,6 +84,10 @@ class Tables:
         return self[name]
 
 
-def open_tables(spark: SparkSession, root: str, **overrides: str | DataFrame) -> Tables:
-    """The tables under ``root``, optionally with some replaced."""
-    return Tables(spark, root, overrides)
+def open_tables(spark: SparkSession, root: str, as_written: bool = False, **overrides: str | DataFrame) -> Tables:
+    """The tables under ``root``, optionally with some replaced.
+
+    Files are expected to have the declared types. With ``as_written`` their own types are
+    looked up first, which takes a short job per table, and cast: for raw exports, where a
+    column of codes may have been saved as numbers."""
+    return Tables(spark, root, overrides, as_written)

@@ -37,13 +37,15 @@ class UpsertSink:
     The table at ``root`` is partitioned by ``partition_col``; a batch rewrites only the
     partitions it touches (rows of other keys in them are kept), so the cost of a batch
     follows its changes, not the table. Rows carry full running values, never deltas, so
-    replaying a batch after a restart writes the same rows again.
+    replaying a batch after a restart writes the same rows again. ``journal`` is a folder
+    that belongs to the stream's checkpoint.
     """
 
-    def __init__(self, root: str, keys: Sequence[str], partition_col: str):
+    def __init__(self, root: str, keys: Sequence[str], partition_col: str, journal: str):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.partition_col = partition_col
+        self.journal = journal.rstrip("/")
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -52,30 +54,53 @@ class UpsertSink:
             return None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self._journal(batch.sparkSession, batch_id)
+        if rows is None:
+            rows = self._write_journal(batch, batch_id)
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition_col)
+            .parquet(self.root)
+        )
+
+    def _slot(self, batch_id: int) -> str:
+        """Two journals take turns: the last batch's stays while the next one is written."""
+        return f"{self.journal}/{batch_id % 2}"
+
+    def _journal(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The partitions as this batch leaves them, if an earlier try got to write them."""
+        try:
+            written = spark.read.parquet(self._slot(batch_id))
+        except AnalysisException:
+            return None
+        rows = written.where(F.col("_batch") == batch_id).drop("_batch")
+        return None if rows.isEmpty() else rows
+
+    def _write_journal(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merges the batch into the partitions it touches and writes them beside the table.
+
+        A stop while the table's partitions are replaced can't lose rows: the batch is
+        replayed, and then takes them from here.
+        """
         spark = batch.sparkSession
-        # Materialise the batch once in the shared checkpoint folder: it is read twice below.
         updates = batch.checkpoint(eager=True)
         existing = self.current(spark)
         rows = updates
         if existing is not None:
-            touched = updates.select(F.col(self.partition_col).alias("_p")).distinct()
-            kept = existing.join(
-                touched, existing[self.partition_col].eqNullSafe(F.col("_p")), "left_semi"
-            )
+            # One value per touched partition, so that only these are read.
+            touched = [r[0] for r in updates.select(self.partition_col).distinct().collect()]
+            inside = F.col(self.partition_col).isin([v for v in touched if v is not None])
+            if None in touched:
+                inside = inside | F.col(self.partition_col).isNull()
+            kept = existing.where(inside)
             match = None
             for k in self.keys:
                 cond = kept[k].eqNullSafe(updates[k])
                 match = cond if match is None else match & cond
-            kept = kept.join(updates, match, "left_anti")
-            # The rows to keep are read from the partitions about to be replaced; write them
-            # to the checkpoint folder first so the overwrite never reads what it replaces.
-            rows = kept.select(*updates.columns).unionByName(updates).checkpoint(eager=True)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_col)
-            .parquet(self.root)
-        )
+            rows = kept.join(updates, match, "left_anti").select(*updates.columns).unionByName(updates)
+        rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(self._slot(batch_id))
+        return spark.read.parquet(self._slot(batch_id)).drop("_batch")
 
 
 def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
@@ -110,7 +135,7 @@ def served_by_day(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast(SUMMED_MONEY).alias("amount"),
     )
-    sink = UpsertSink(table, ["invoice_date", "customer_code"], "invoice_date")
+    sink = UpsertSink(table, ["invoice_date", "customer_code"], "invoice_date", f"{checkpoint}/journal")
     return _start(totals, sink, checkpoint, "update", available_now)
 
 
@@ -145,7 +170,7 @@ def sellout_totals(
         F.sum("quantity").cast(SUMMED_MONEY).alias("quantity"),
         F.count(F.lit(1)).alias("lines"),
     )
-    sink = UpsertSink(table, ["transaction_date", "product_code"], "transaction_date")
+    sink = UpsertSink(table, ["transaction_date", "product_code"], "transaction_date", f"{checkpoint}/journal")
     return _start(totals, sink, checkpoint, "update", available_now)
 
 
