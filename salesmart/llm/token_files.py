@@ -16,6 +16,7 @@ import uuid
 import zlib
 from collections.abc import Callable
 from itertools import pairwise
+from string import punctuation
 from struct import pack
 
 import numpy as np
@@ -59,8 +60,9 @@ class _Words:
         lines = text.split("\n")
         if len(lines) > 1 and all(lines) and not any(a[-1].isspace() or b[0].isspace() for a, b in pairwise(lines)):
             return self._known.one("\n").join(map(self._known.one, lines))
-        if text[-1:] in (".", ",") and text[-2:-1].isalnum():
-            return self._known.one(text[:-1]) + self._known.one(text[-1])
+        word = text.rstrip(punctuation)
+        if len(word) < len(text) and word[-1:].isalnum():
+            return self._known.one(word) + self._known.one(text[len(word):])
         if self._byte_level and text.removeprefix(" ").isalpha() and western(text):
             tokens = self._library.model.tokenize(in_bytes(text))
             return pack(f"<{len(tokens)}I", *(t.id for t in tokens))
