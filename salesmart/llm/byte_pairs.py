@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from salesmart.llm.arrow_rows import RecentCache, integer_lists, values, with_columns
 
 END = " "  # marks the end of a word; the byte alphabet of the vocabulary has no space
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 CACHED_PAIRS = 200_000
 
 
