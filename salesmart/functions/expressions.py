@@ -105,6 +105,11 @@ def parse_mdy(text: str | Column) -> Column:
     return F.try_to_date(col_(text), "M/d/yyyy")
 
 
+def parse_dotted(text: str | Column) -> Column:
+    """Short dates as in file names, '3.5.26' for March 5, 2026; unreadable text gives null."""
+    return F.try_to_date(col_(text), "M.d.yy")
+
+
 def month_start(date: str | Column) -> Column:
     return F.trunc(col_(date), "month")
 

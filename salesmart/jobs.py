@@ -123,7 +123,7 @@ def customer_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history_versions(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_history_versions(_t(spark, root))
+    return customers.update_customer_history(_t(spark, root).customers, _published(spark, root, "customer_history"))
 
 
 def first_purchase_lag(spark: SparkSession, root: str) -> DataFrame:

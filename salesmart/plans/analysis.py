@@ -292,8 +292,8 @@ def abc_product_classes(
     )
 
 
-def _score_below(df: DataFrame, measure: str, name: str) -> DataFrame:
-    """Add ``name`` = 1 + floor(5 x (rows with a strictly smaller ``measure``) / rows).
+def _score_below(df: DataFrame, measure: str, name: str, onto: DataFrame) -> DataFrame:
+    """Add to ``onto`` ``name`` = 1 + floor(5 x (rows of ``df`` with a smaller ``measure``) / rows).
 
     The counts of smaller values come from an exact ranged rank over the distinct values
     (no single-task window); the scores join back to the rows by value.
@@ -303,7 +303,7 @@ def _score_below(df: DataFrame, measure: str, name: str) -> DataFrame:
         F.col(measure).alias(f"_{name}_v"),
         (1 + F.floor(F.col("_below") * 5 / n)).cast("int").alias(name),
     )
-    return df.join(below, F.col(measure) == F.col(f"_{name}_v"), "left").drop(f"_{name}_v")
+    return onto.join(below, F.col(measure) == F.col(f"_{name}_v"), "left").drop(f"_{name}_v")
 
 
 def customer_rfm_scores(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -319,7 +319,9 @@ def customer_rfm_scores(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Da
     # One pass over the invoice lines; the three rankings then read this per-customer
     # table from the shared checkpoint folder instead of recomputing it.
     per = per.checkpoint(eager=True)
-    scored = _score_below(_score_below(_score_below(per, "recency_days", "_r"), "frequency", "f_score"), "monetary", "m_score")
+    scored = per
+    for measure, name in {"recency_days": "_r", "frequency": "f_score", "monetary": "m_score"}.items():
+        scored = _score_below(per, measure, name, scored)
     r_score = F.greatest(F.lit(1), F.least(F.lit(5), 6 - F.col("_r"))).cast("int")
     return scored.select(
         "customer_code", "recency_days", "frequency", "monetary", r_score.alias("r_score"), "f_score", "m_score"

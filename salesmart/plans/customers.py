@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
@@ -130,8 +129,7 @@ def customer_code_conflicts(t: Tables) -> DataFrame:
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    """Versions of dated customer rows (customer_code, created, source_row, the five
-    attributes, and ``base``: the version number before the first row, 0 for a new code).
+    """Versions of dated customer rows.
 
     A row starts a version unless all five attributes equal the previous row's (missing
     equals missing). The windows run over each code's rows, a handful per code.
@@ -140,10 +138,11 @@ def _versions(rows: DataFrame) -> DataFrame:
     same = F.lit(True)
     for a in HISTORY_ATTRIBUTES:
         same = same & F.col(a).eqNullSafe(F.lag(a).over(by_code))
-    starts = rows.withColumn("_start", F.when(F.lag("created").over(by_code).isNull() | ~same, 1).otherwise(0))
+    starts = rows.where(F.col("created").isNotNull()).withColumn(
+        "_start", F.when(F.lag("created").over(by_code).isNull() | ~same, 1).otherwise(0)
+    )
     numbered = starts.withColumn(
-        "version",
-        (F.col("base") + F.sum("_start").over(by_code.rowsBetween(Window.unboundedPreceding, 0))).cast("int"),
+        "version", F.sum("_start").over(by_code.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     ).where(F.col("_start") == 1)
     by_version = Window.partitionBy("customer_code").orderBy("version")
     return numbered.select(
@@ -152,14 +151,12 @@ def _versions(rows: DataFrame) -> DataFrame:
         F.lead("created").over(by_version).alias("valid_to"),
         F.lead("version").over(by_version).isNull().alias("is_current"),
         *HISTORY_ATTRIBUTES,
-        F.col("source_row").alias("start_row"),
     )
 
 
 def _dated_rows(customers: DataFrame) -> DataFrame:
     return customers.select(
-        "customer_code", parse_mdy("created_date").alias("created"), "source_row", *HISTORY_ATTRIBUTES,
-        F.lit(0).alias("base"),
+        "customer_code", parse_mdy("created_date").alias("created"), "source_row", *HISTORY_ATTRIBUTES
     ).where(F.col("created").isNotNull())
 
 
@@ -169,49 +166,49 @@ def customer_history_versions(t: Tables) -> DataFrame:
 
     Rows without a readable creation date are left out.
     """
-    return _versions(_dated_rows(t.customers)).drop("start_row")
+    return _versions(_dated_rows(t.customers))
+
+
+def stored_customer_history(spark: SparkSession, history_root: str) -> DataFrame | None:
+    """The history kept at ``history_root``: of each version of a code, the row written last."""
+    finished = latest_version(spark, f"{history_root}/finished", "run")
+    if finished is None:
+        return None
+    written = spark.read.parquet(f"{history_root}/versions").where(F.col("run") <= finished)
+    columns = [c for c in written.columns if c not in ("customer_code", "version", "run")]
+    last = written.groupBy("customer_code", "version").agg(F.max_by(F.struct(*columns), "run").alias("_last"))
+    return last.select("customer_code", "version", "_last.*")
 
 
 def update_customer_history(snapshot: DataFrame, history_root: str) -> DataFrame:
     """Add the versions of a customer-master snapshot to the history table at ``history_root``.
 
-    The table has two parts: ``closed`` (versions that have ended, append-only, never
-    rewritten) and ``current`` (the open version of each code, written as a new snapshot
-    version each time). Only rows after a code's open version are examined; a change
-    closes the open version (appended to ``closed``) and opens the next. Applying the same
-    snapshot again adds nothing. Returns the whole history as read back from storage.
+    Each run appends a folder with the customer rows it had not seen (``rows``) and one with
+    the versions that are new or have changed (``versions``); nothing written earlier is
+    touched. A row dated before the open version is put in its place, in whatever order
+    snapshots arrive. A run counts once its mark in ``finished`` is written; one stopped
+    before that is written anew by the next. Applying a snapshot again adds nothing.
+    Returns the whole history as read back from storage.
     """
     spark = snapshot.sparkSession
-    closed_path, current_root = f"{history_root}/closed", f"{history_root}/current"
-    open_version = latest_version(spark, current_root)
-    rows = _dated_rows(snapshot)
-    if open_version is not None:
-        open_rows = read_snapshot(spark, current_root, open_version)
-        starts = open_rows.select(
-            F.col("customer_code").alias("_o_code"), F.col("valid_from").alias("_o_from"),
-            F.col("start_row").alias("_o_row"),
-        )
-        later = rows.join(starts, F.col("customer_code") == F.col("_o_code"), "left").where(
-            F.col("_o_code").isNull()
-            | (F.col("created") > F.col("_o_from"))
-            | ((F.col("created") == F.col("_o_from")) & (F.col("source_row") > F.col("_o_row")))
-        ).select(*rows.columns)
-        seeds = open_rows.select(
-            "customer_code", F.col("valid_from").alias("created"), F.col("start_row").alias("source_row"),
-            *HISTORY_ATTRIBUTES, (F.col("version") - 1).alias("base"),
-        )
-        rows = seeds.unionByName(later)
-    versions = _versions(rows).checkpoint(eager=True)
-    versions.where(~F.col("is_current")).write.mode("append").parquet(closed_path)
-    next_version = 0 if open_version is None else open_version + 1
-    write_snapshot(versions.where(F.col("is_current")), current_root, next_version)
-    current = read_snapshot(spark, current_root, next_version)
-    try:
-        closed = spark.read.parquet(closed_path).select(*current.columns)
-        history = closed.unionByName(current)
-    except AnalysisException:
-        history = current
-    return history.drop("start_row")
+    finished = latest_version(spark, f"{history_root}/finished", "run")
+    run = 0 if finished is None else finished + 1
+    rows, stored = _dated_rows(snapshot).distinct(), stored_customer_history(spark, history_root)
+    if stored is not None:
+        known = spark.read.parquet(f"{history_root}/rows").where(F.col("run") <= finished).drop("run")
+        rows = rows.subtract(known)
+    new = rows.checkpoint(eager=True)
+    changed = _versions(new)
+    if stored is not None:
+        if new.isEmpty():
+            return stored
+        codes = new.select(F.col("customer_code").alias("_code")).distinct()
+        earlier = known.join(codes, F.col("customer_code").eqNullSafe(F.col("_code")), "left_semi")
+        changed = _versions(earlier.unionByName(new)).subtract(stored)
+    write_snapshot(new, f"{history_root}/rows", run, "run")
+    write_snapshot(changed, f"{history_root}/versions", run, "run")
+    write_snapshot(spark.range(1), f"{history_root}/finished", run, "run")
+    return stored_customer_history(spark, history_root)
 
 
 def merge_customer_snapshot(updates: DataFrame, target_root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import parse_mdy
 from salesmart.plans.prepare import prepare_invoices, return_stock_pivot
 from salesmart.plans.sales import net_invoiced_groups
+from salesmart.session import state_root
 from salesmart.sources.tables import Tables
 
 _EPOCH = date(1970, 1, 5)  # a Monday: week numbers count whole weeks from it
@@ -141,12 +142,19 @@ def forecast_backtest(
     )
 
 
-def customer_features(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, as_of: date | None = None) -> DataFrame:
+OUTCOME_DAYS = 30  # training features end so many days before the statuses were read
+
+
+def customer_features(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, days_back: int = 0) -> DataFrame:
     """Purchase-history features per customer code of the master: tenure, recency,
     frequency, value, lines, distinct products and return share. Customers who never
-    bought get recency from their creation and zero activity."""
-    lines = prepare_invoices(t, cfg).where(F.col("customer_code").isNotNull())
-    as_of_col = F.lit(as_of) if as_of else lines.select(F.max("invoice_date")).scalar()
+    bought get recency from their creation and zero activity.
+
+    Only what happened up to ``days_back`` days before the latest invoice counts. The table is
+    kept in the checkpoint folder, as fitting reads it several times."""
+    state_root(t.spark)
+    as_of_col = F.date_sub(t.invoice_lines.select(F.max("invoice_date")).scalar(), days_back)
+    lines = prepare_invoices(t, cfg).where(F.col("customer_code").isNotNull() & (F.col("invoice_date") <= as_of_col))
     buys = lines.groupBy(F.col("customer_code").alias("_b_code")).agg(
         F.max("invoice_date").alias("_last"),
         F.count_distinct("invoice_no").alias("invoices"),
@@ -154,7 +162,7 @@ def customer_features(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, as_of:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("product_code").alias("products"),
     )
-    returns = return_stock_pivot(t, cfg).groupBy(F.col("customer_code").alias("_r_code")).agg(
+    returns = return_stock_pivot(t, cfg).where(F.col("return_date") <= as_of_col).groupBy(F.col("customer_code").alias("_r_code")).agg(
         F.sum(F.col("good_returns") + F.col("bad_returns")).cast("double").alias("_returned")
     )
     master = t.customers.groupBy("customer_code").agg(
@@ -175,7 +183,7 @@ def customer_features(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, as_of:
         F.coalesce(F.col("products"), F.lit(0)).cast("double").alias("products"),
         F.when(F.coalesce(F.col("value"), F.lit(0.0)) > 0, F.coalesce(F.col("_returned"), F.lit(0.0)) / F.col("value"))
         .otherwise(F.lit(0.0)).alias("return_share"),
-    )
+    ).checkpoint()
 
 
 FEATURES = ("tenure_days", "recency_days", "invoices", "log_value", "lines", "products", "return_share")
@@ -189,9 +197,13 @@ def churn_pipeline() -> Pipeline:
 
 
 def labelled_customers(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Customers with a known outcome: label 1 for blocked or inactive, 0 for active."""
+    """Customers with a known outcome: label 1 for blocked or inactive, 0 for active.
+
+    A blocked customer can't buy, so purchases near the date of the statuses would give the
+    outcome away; the features end OUTCOME_DAYS before it. Customers created since are left out."""
     churned = F.col("status").isin(cfg.blocked_status, "Inactive")
-    return customer_features(t, cfg).where(churned | (F.col("status") == cfg.active_status)).withColumn(
+    known = churned | (F.col("status") == cfg.active_status)
+    return customer_features(t, cfg, OUTCOME_DAYS).where(known & (F.col("tenure_days") >= 0)).withColumn(
         "label", churned.cast("double")
     )
 

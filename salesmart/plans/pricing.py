@@ -57,6 +57,28 @@ def price_reference(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFr
     )
 
 
+# Names under which a hand-kept price reference may hold its product codes and prices.
+CODE_HEADERS = ("Product Code", "product_code", "SKU CODE")
+PRICE_HEADERS = ("SKU PRICE REFERENCE", "Case")
+
+
+def named_price_reference(given: DataFrame) -> DataFrame:
+    """(product_code, case_price) of a hand-kept price reference, whatever its headers.
+
+    The code is the first of CODE_HEADERS present, else null. The price is the first of
+    PRICE_HEADERS present, else the first column other than the code, else 0; a price that
+    is no number counts as 0.
+    """
+    code = next((c for c in CODE_HEADERS if c in given.columns), None)
+    others = [c for c in given.columns if c != code]
+    price = next((c for c in PRICE_HEADERS if c in others), others[0] if others else None)
+    number = F.lit(0) if price is None else F.col(f"`{price}`").cast("string").try_cast(REPORT_MONEY)
+    return given.select(
+        (F.lit(None) if code is None else F.col(f"`{code}`")).cast("string").alias("product_code"),
+        F.coalesce(number, F.lit(0)).cast(REPORT_MONEY).alias("case_price"),
+    )
+
+
 # Reference SQL (DuckDB) for the price lists.
 def _price_list_cte(name: str, keep: str) -> str:
     return f"""

@@ -7,8 +7,10 @@ is a series of ``version=N`` folders; a new version never touches the ones being
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,18 +18,32 @@ def partition_path(table_path: str, key: str, value) -> str:
     return f"{table_path.rstrip('/')}/{key}={value}"
 
 
-def write_partition(df: DataFrame, table_path: str, key: str, value, fmt: str = "parquet") -> str:
+def write_partition(
+    df: DataFrame, table_path: str, key: str, value, fmt: str = "parquet", headers: Mapping[str, str] | None = None
+) -> str:
     """Replace the ``key=value`` partition of a table with the rows of ``df``.
 
-    Only that partition's folder is overwritten, so other dates keep their output, and an
-    empty result still clears the earlier rows of the date. Files are committed at the end
-    of the job, so a stopped run leaves no partial files in the partition.
+    The new files are written aside and take the old ones' place when all are complete, so a
+    run stopped on its way leaves the earlier report readable. Other partitions keep their
+    output, and an empty result still clears the earlier rows. ``headers`` (column: header)
+    selects and names the written columns.
     """
+    if headers:
+        df = df.select(*[F.col(f"`{c}`").alias(h) for c, h in headers.items()])
     path = partition_path(table_path, key, value)
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    counted = Observation()
+    keyed = df.observe(counted, F.count(F.lit(1)).alias("rows")).withColumn(key, F.lit(value))
+    (
+        keyed.write.mode("overwrite").format(fmt)
+        .option("header", "true")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .save(table_path)
+    )
+    if counted.get["rows"] == 0:
+        # Without rows the write above touched no partition.
+        empty = df.sparkSession.createDataFrame([], df.schema)
+        empty.write.mode("overwrite").format(fmt).option("header", "true").save(path)
     return path
 
 
@@ -36,10 +52,10 @@ def read_partition(spark: SparkSession, table_path: str, key: str, value) -> Dat
     return spark.read.parquet(table_path).where(F.col(key) == F.lit(value))
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def latest_version(spark: SparkSession, root: str, key: str = "version") -> int | None:
     """Highest snapshot version under ``root`` (None when there is none yet)."""
     try:
-        row = spark.read.parquet(root).agg(F.max("version").alias("v")).first()
+        row = spark.read.parquet(root).agg(F.max(key).alias("v")).first()
     except AnalysisException:
         return None
     return None if row is None or row["v"] is None else int(row["v"])
@@ -53,9 +69,9 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(partition_path(root, "version", v))
 
 
-def write_snapshot(df: DataFrame, root: str, version: int) -> str:
+def write_snapshot(df: DataFrame, root: str, version: int, key: str = "version") -> str:
     """Write ``df`` as snapshot ``version`` (rewriting that version if a retry repeats it)."""
-    path = partition_path(root, "version", version)
+    path = partition_path(root, key, version)
     df.write.mode("overwrite").parquet(path)
     return path
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salesmart.schemas import TABLES
+from salesmart.sources.sinks import partition_path
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -91,3 +93,18 @@ def open_tables(spark: SparkSession, root: str, as_written: bool = False, **over
     looked up first, which takes a short job per table, and cast: for raw exports, where a
     column of codes may have been saved as numbers."""
     return Tables(spark, root, overrides, as_written)
+
+
+def open_report_date(spark: SparkSession, landed: str, lookups: str, correction_log: str, report_date: date) -> Tables:
+    """The inputs of one daily run.
+
+    The exports are those landed under the report date (``<landed>/<table>/report_date=...``),
+    the corrections those logged for its month (``<correction_log>/month=YYYY-MM``), and the
+    remaining tables lie in ``lookups``.
+    """
+    chosen = {
+        name: partition_path(f"{landed}/{name}", "report_date", report_date)
+        for name in ("invoice_lines", "return_lines", "order_lines")
+    }
+    chosen["corrections"] = partition_path(correction_log, "month", f"{report_date:%Y-%m}")
+    return Tables(spark, lookups, chosen)

@@ -1,10 +1,13 @@
 """Forecast and churn scores: exact fits on built series, held-out checks on the tables."""
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from salesmart.plans import forecast
+from salesmart.plans.runs import latest_invoice_date
 from salesmart.plans.sales import net_invoiced_rows
 from salesmart.sources.tables import open_tables
 
@@ -55,5 +58,19 @@ def test_churn_scores_every_active_customer_once(spark):
     assert scores.count() == active.count() == scores.select("customer_code").distinct().count()
     lo, hi = scores.agg(F.min("churn_score"), F.max("churn_score")).first()
     assert 0.0 <= lo <= hi <= 1.0
-    auc = forecast.churn_holdout_auc(t)
-    assert 0.0 <= auc <= 1.0
+
+
+def test_churn_model_finds_customers_who_had_bought_little(spark):
+    # Statuses made up for the test: those with fewer invoices before the cut-off are blocked.
+    t = open_tables(spark, str(data_dir() / "sf0.01"))
+    cut_off = latest_invoice_date(t) - dt.timedelta(days=forecast.OUTCOME_DAYS)
+    bought = t.invoice_lines.where(F.col("invoice_date") <= cut_off).groupBy(F.col("customer_code").alias("c")).agg(F.count_distinct("invoice_no").alias("n"))
+    middle = bought.agg(F.median("n")).first()[0]
+    status = F.when(F.col("n") > middle, "Active/Approved").otherwise("Blocked/On hold")
+    marked = t.customers.drop("status").join(bought, F.col("customer_code") == F.col("c"), "left").withColumn("status", status).drop("c", "n")
+    marked = t.with_table("customers", marked.checkpoint())
+    assert forecast.churn_holdout_auc(marked) > 0.8
+    later = t.with_table("invoice_lines", t.invoice_lines.where(F.col("invoice_date") <= cut_off).unionByName(
+        t.invoice_lines.where(F.col("invoice_date") == latest_invoice_date(t)).limit(1)))
+    features = lambda x: sorted(map(repr, forecast.customer_features(x, days_back=forecast.OUTCOME_DAYS).select("customer_code", "recency_days", "invoices", "lines").collect()))
+    assert features(later) == features(t)

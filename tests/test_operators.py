@@ -5,9 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from salesmart.functions.expressions import route_fields, stock_condition
+from salesmart.functions.expressions import parse_dotted, route_fields, stock_condition
 from salesmart.operators.ranking import count_below
 from salesmart.operators.relational import keep_first
+from salesmart.plans.pricing import named_price_reference
 
 
 def test_count_below_matches_brute_force(spark):
@@ -47,3 +48,15 @@ def test_route_fields_cases(spark):
     fields = route_fields("route_code")
     got = {r[0]: tuple(r[1:]) for r in df.select("route_code", *fields.values()).collect()}
     assert got == cases
+
+
+def test_price_reference_accepts_other_headers(spark):
+    rows = lambda df: [(r["product_code"], None if r["case_price"] is None else float(r["case_price"])) for r in named_price_reference(df).collect()]
+    assert rows(spark.createDataFrame([("x", "A", "7.5")], "note string, `SKU CODE` string, Case string")) == [("A", 7.5)]
+    assert rows(spark.createDataFrame([(7, "n/a")], "`Product Code` int, price string")) == [("7", 0.0)]
+    assert rows(spark.createDataFrame([("A",)], "product_code string")) == [("A", 0.0)]
+
+
+def test_short_dates(spark):
+    df = spark.createDataFrame([("3.5.26",), ("12.31.25",), ("x",)], "d string").select(parse_dotted("d").cast("string"))
+    assert [r[0] for r in df.collect()] == ["2026-03-05", "2025-12-31", None]

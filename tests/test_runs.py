@@ -3,13 +3,15 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from salesmart.config import DEFAULT_SETTINGS
-from salesmart.plans import categories, customers, runs, sales
+from salesmart.plans import categories, customers, exports, runs, sales
 from salesmart.sources import landing
-from salesmart.sources.tables import open_tables
+from salesmart.sources.sinks import write_partition
+from salesmart.sources.tables import open_report_date, open_tables
 
 
 def _root():
@@ -107,17 +109,70 @@ def test_incremental_append_lands_each_line_once(spark, scratch_dir):
     assert landed.groupBy("source_file", "source_row").count().where("count > 1").count() == 0
 
 
-def test_customer_history_appends_without_rewriting_closed_versions(spark, scratch_dir):
+def _history_rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_customer_history_never_touches_what_it_wrote(spark, scratch_dir):
     t = open_tables(spark, _root())
     root = f"{scratch_dir}/history-{uuid.uuid4().hex}"
     created = F.try_to_date(F.col("created_date"), "M/d/yyyy")
-    early = t.customers.where(created < F.lit(dt.date(2023, 1, 1)))
-    customers.update_customer_history(early, root).collect()
-    closed_before = sorted(tuple(r) for r in spark.read.parquet(f"{root}/closed").collect()) if early.count() else []
-    final = customers.update_customer_history(t.customers, root)
-    again = customers.update_customer_history(t.customers, root)
-    one_shot = customers.customer_history_versions(t)
-    assert sorted(map(repr, final.collect())) == sorted(map(repr, one_shot.collect()))
-    assert sorted(map(repr, again.collect())) == sorted(map(repr, one_shot.collect()))
-    closed_after = sorted(tuple(r) for r in spark.read.parquet(f"{root}/closed").collect())
-    assert all(row in closed_after for row in closed_before)
+    customers.update_customer_history(t.customers.where(created < F.lit(dt.date(2023, 1, 1))), root)
+    before = _history_rows(spark.read.parquet(f"{root}/versions/run=0"))
+    final = _history_rows(customers.update_customer_history(t.customers, root))
+    again = _history_rows(customers.update_customer_history(t.customers, root))
+    assert final == again == _history_rows(customers.customer_history_versions(t))
+    assert _history_rows(spark.read.parquet(f"{root}/versions/run=0")) == before
+
+
+def test_customer_history_takes_snapshots_in_any_order_and_survives_a_stop(spark, scratch_dir, monkeypatch):
+    # Made-up customer: B in the middle arrives last and splits the first version in two.
+    columns = "customer_code string, created_date string, source_row long, customer_name string, rep_id string, status string, classification string, branch string"
+    row = lambda day, n, name: ("C1", f"1/{day}/2026", n, name, "r", "s", None, "b")
+    rows = [row(1, 1, "A"), row(9, 4, "A"), row(12, 5, "C"), row(5, 3, "B")]
+    root = f"{scratch_dir}/history-{uuid.uuid4().hex}"
+    customers.update_customer_history(spark.createDataFrame(rows[:3], columns), root)
+    write = customers.write_snapshot
+
+    def stop_before_the_mark(df, path, run, key):
+        if path.endswith("finished"):
+            raise RuntimeError("stopped")
+        return write(df, path, run, key)
+
+    late = spark.createDataFrame(rows[3:], columns)
+    monkeypatch.setattr(customers, "write_snapshot", stop_before_the_mark)
+    with pytest.raises(RuntimeError, match="stopped"):
+        customers.update_customer_history(late, root)
+    monkeypatch.undo()
+    assert customers.stored_customer_history(spark, root).count() == 2
+    found = sorted(tuple(r)[1:6] for r in customers.update_customer_history(late, root).collect())
+    day = lambda d: dt.date(2026, 1, d)
+    assert found == [(1, day(1), day(5), False, "A"), (2, day(5), day(9), False, "B"), (3, day(9), day(12), False, "A"), (4, day(12), None, True, "C")]
+
+
+def test_failed_write_leaves_the_earlier_report(spark, scratch_dir):
+    table = f"{scratch_dir}/report-{uuid.uuid4().hex}"
+    rows = lambda: sorted((str(r["day"]), r["id"]) for r in spark.read.parquet(table).collect())
+    write_partition(spark.range(3), table, "day", "a")
+    write_partition(spark.range(1), table, "day", "b")
+    with pytest.raises(Exception, match="broken"):
+        write_partition(spark.range(2).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), table, "day", "a")
+    assert rows() == [("a", 0), ("a", 1), ("a", 2), ("b", 0)]
+    write_partition(spark.range(0), table, "day", "a")
+    assert rows() == [("b", 0)]
+
+
+def test_day_is_opened_closed_and_exported_under_its_headers(spark, scratch_dir):
+    t, day = open_tables(spark, _root()), dt.date(2026, 3, 20)
+    base = f"{scratch_dir}/day-{uuid.uuid4().hex}"
+    landing.land_export_tables(t, day, base)
+    write_partition(t.corrections, f"{base}/log", "month", "2026-03")
+    write_partition(t.corrections.limit(0), f"{base}/log", "month", "2026-02")
+    opened = open_report_date(spark, f"{base}/landed", _root(), f"{base}/log", day)
+    assert opened.corrections.count() == t.corrections.count() and opened.order_lines.count() > 0
+    runs.daily_close(opened, DEFAULT_SETTINGS, day, f"{base}/out")
+    exports.export_reports(spark, f"{base}/out", day, f"{base}/export")
+    for name, headers in exports.REPORT_HEADERS.items():
+        written = spark.read.option("header", True).option("multiLine", True).csv(f"{base}/export/{name}/report_date=2026-03-20")
+        assert tuple(written.columns) == headers
+        assert written.count() == spark.read.parquet(f"{base}/out/{name}").count()
