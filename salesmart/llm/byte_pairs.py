@@ -38,6 +38,8 @@ _ALPHABET = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in
 
 def in_bytes(text: str) -> str:
     """The text's UTF-8 bytes in the byte alphabet of byte-level vocabularies."""
+    if text.isascii() and text.isprintable():
+        return text.replace(" ", chr(_ALPHABET[32]))
     return text.encode().decode("latin-1").translate(_ALPHABET)
 
 

@@ -15,8 +15,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable
-from itertools import pairwise
-from string import punctuation
 from struct import pack
 
 import numpy as np
@@ -34,16 +32,20 @@ ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2_000
 CACHED_WORDS = 500_000
-_WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 _CUTS = re.compile(r"(?<=\S)(?= )|(?= \S)")
+# The words of byte-level splitting, spelt out for characters of Latin-1.
+_LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+_WORDS = re.compile(
+    rf" ?[{_LETTER}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 FILE_SCHEMA = "doc_id long, n_tokens long, start_in_file long, token_ids array<int>"
 
 
 class _Words:
-    """Encodes with the tokenizers library, each different blank-led word once.
+    """Encodes with the tokenizers library, each different word once.
 
-    Byte-level splitting keeps a blank with the word behind it, so a text can be cut before
-    every blank that has a character other than white space on at least one side.
+    Byte-level splitting is worked out here for Latin-1 texts. Other texts are cut before
+    every blank that has a character other than white space on at least one side, which such
+    splitting never reaches over.
     """
 
     def __init__(self, spec: str):
@@ -52,33 +54,24 @@ class _Words:
         self._library.no_padding()
         self._added = [t.content for t in self._library.get_added_tokens_decoder().values()]
         parsed = json.loads(spec)
-        self._byte_level = parsed.get("normalizer") is None and parsed["pre_tokenizer"]["type"] == "ByteLevel"
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        self._byte_level = parsed.get("normalizer") is None and plain.items() <= parsed["pre_tokenizer"].items()
         self._known = RecentCache(self._encode_word, CACHED_WORDS)
 
     def _encode_word(self, text: str) -> bytes:
-        """Line ends and closing marks are tokens of their own behind a letter or digit."""
-        lines = text.split("\n")
-        if len(lines) > 1 and all(lines) and not any(a[-1].isspace() or b[0].isspace() for a, b in pairwise(lines)):
-            return self._known.one("\n").join(map(self._known.one, lines))
-        word = text.rstrip(punctuation)
-        if len(word) < len(text) and word[-1:].isalnum():
-            return self._known.one(word) + self._known.one(text[len(word):])
-        if self._byte_level and text.removeprefix(" ").isalpha() and western(text):
-            tokens = self._library.model.tokenize(in_bytes(text))
-            return pack(f"<{len(tokens)}I", *(t.id for t in tokens))
-        return self._encode(text)
+        if not western(text):
+            return self._encode(text)
+        tokens = [t.id for word in _WORDS.findall(text) for t in self._library.model.tokenize(in_bytes(word))]
+        return pack(f"<{len(tokens)}I", *tokens)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if any(a in text for a in self._added):
+        if not self._byte_level or any(a in text for a in self._added):
             return self._encode(text)
-        if _WIDE_SPACE.search(text):
-            return b"".join(self._known.all(_CUTS.split(text)))
-        first, *rest = text.split(" ")
-        return b"".join(self._known.all([first, *[" " + w for w in rest]]))
+        return b"".join(self._known.all((_WORDS.findall if western(text) else _CUTS.split)(text)))
 
 
 _encoders: dict[int, _Words] = {}

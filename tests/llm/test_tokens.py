@@ -19,7 +19,9 @@ ODD = ["", None, "a", "  x  y\t\tz\x1c q", "<|endoftext|>foo<|startoftext|> Bar"
 def _texts():
     rng = random.Random(5)
     parts = ["the", "Thering", "über", "été,", ".", " ", "  ", "\n", "42", "'s", "ñandú", "x-y", "<|"]
-    return ODD + [" ".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(150)]
+    latin = [*map(chr, range(256)), *"  ''\n\tsdmtrevlAB.," * 12]
+    return (ODD + [" ".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(150)]
+            + ["".join(rng.choices(latin, k=rng.randint(1, 40))) for _ in range(1000)])
 
 
 @pytest.mark.parametrize("name", FILES)
