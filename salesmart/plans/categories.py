@@ -34,26 +34,22 @@ def product_catalog(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFr
     invoices and orders in export order, return groups by date, customer, product and
     description. A missing description reads ''.
     """
+    exported = {"_date": F.lit(None).cast("date"), "_cust": F.lit(None).cast("string")}
     invoices = prepare_invoices(t, cfg, extra=("source_file", "source_row")).select(
-        "product_code", "description", F.lit(0).alias("_src"),
-        F.col("source_file").alias("_file"), F.col("source_row").alias("_row"),
-        F.lit(None).cast("date").alias("_date"), F.lit(None).cast("string").alias("_cust"),
-        F.lit(None).cast("string").alias("_desc"),
-    )
+        "product_code", "description", F.lit(0).alias("_src"), "source_file", "source_row").withColumns(exported)
+    orders = prepare_orders(t, cfg, extra=("source_file", "source_row")).select(
+        "product_code", "description", F.lit(2).alias("_src"), "source_file", "source_row").withColumns(exported)
     returns = return_stock_pivot(t, cfg).select(
         "product_code", "description", F.lit(1).alias("_src"),
-        F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("_row"),
+        F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("source_row"),
         F.col("return_date").alias("_date"), F.col("customer_code").alias("_cust"),
-        F.col("description").alias("_desc"),
-    )
-    orders = prepare_orders(t, cfg, extra=("source_file", "source_row")).select(
-        "product_code", "description", F.lit(2).alias("_src"),
-        F.col("source_file").alias("_file"), F.col("source_row").alias("_row"),
-        F.lit(None).cast("date").alias("_date"), F.lit(None).cast("string").alias("_cust"),
-        F.lit(None).cast("string").alias("_desc"),
     )
-    seen = invoices.unionByName(returns).unionByName(orders)
-    order = [F.col(c) for c in ("_src", "_file", "_row", "_date", "_cust", "_desc")]
+    # Only numbers and dates are minimised here, which hash aggregation can do over all the
+    # facts; the pick by text columns, which sorts, gets the few rows that are left.
+    seen = invoices.unionByName(returns).unionByName(orders).groupBy(
+        "product_code", "description", "_src", "source_file", "_cust"
+    ).agg(F.min("source_row").alias("source_row"), F.min("_date").alias("_date"))
+    order = [F.col(c) for c in ("_src", "source_file", "source_row", "_date", "_cust", "description")]
     first = keep_first(seen, ["product_code"], order)
     return first.select("product_code", F.coalesce("description", F.lit("")).alias("description"))
 

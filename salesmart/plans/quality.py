@@ -197,12 +197,14 @@ def calendar_dropped_lines(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) ->
 
 
 def duplicate_export_rows(t: Tables) -> DataFrame:
-    """Export rows that arrived more than once, per table and position, with their copies."""
+    """Export rows that arrived more than once, per table and position, with their copies.
+
+    Rows of one file and sheet row are copies of each other, so only these two are read."""
     frames = []
     for name in EXPORT_TABLES:
         df = t[name]
         frames.append(
-            df.groupBy(*df.columns)
+            df.groupBy("source_file", "source_row")
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(F.lit(name).alias("source"), "source_file", "source_row", "copies")

@@ -43,7 +43,8 @@ def land_export_tables(t: Tables, report_date: date, output_root: str) -> DataFr
 
     Writes ``landed/<table>`` and ``quarantine/<table>`` (with ``failed_rule``). Returns
     one row per export: rows read, landed, quarantined and repeated (rows read minus
-    distinct rows); repeated rows land as they are.
+    distinct rows); repeated rows land as they are. Rows of one file and sheet row are
+    copies of each other, so the counts need no other columns than the rules read.
     """
     counts = []
     for name, (document, date_col) in EXPORT_KEYS.items():
@@ -52,24 +53,18 @@ def land_export_tables(t: Tables, report_date: date, output_root: str) -> DataFr
                         f"{output_root}/landed/{name}", "report_date", report_date)
         write_partition(rows.where(F.col("failed_rule").isNotNull()),
                         f"{output_root}/quarantine/{name}", "report_date", report_date)
-        raw = t[name]
-        totals = raw.withColumn("_failed", failed_rule(document, date_col)).agg(
-            F.lit(name).alias("source"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col("_failed").isNull()).alias("rows_landed"),
-            F.count_if(F.col("_failed").isNotNull()).alias("rows_quarantined"),
-        )
-        repeats = (
-            raw.groupBy(*raw.columns)
-            .agg(F.count(F.lit(1)).alias("_copies"))
-            .agg(F.lit(name).alias("_source"), F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"))
-        )
-        counts.append(
-            totals.join(repeats, F.col("source") == F.col("_source"), "inner").drop("_source")
+        positions = rows.groupBy(*LINE_ID).agg(
+            F.count(F.lit(1)).alias("copies"), F.count("failed_rule").alias("failed")
         )
-    return counts[0].unionByName(counts[1]).unionByName(counts[2]).select(
-        "source", "rows_read", "rows_landed", "rows_quarantined", F.col("repeated_rows").cast("bigint")
-    )
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        counts.append(positions.agg(
+            F.lit(name).alias("source"),
+            total(F.col("copies")).alias("rows_read"),
+            total(F.col("copies") - F.col("failed")).alias("rows_landed"),
+            total(F.col("failed")).alias("rows_quarantined"),
+            total(F.col("copies") - 1).alias("repeated_rows"),
+        ))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def append_new_lines(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> int:
