@@ -3,7 +3,8 @@
 Each text gives a short vector of transformed statistics. Documents of one language and
 source are alike in these, so their typical vector and spread are estimated by the minimum
 covariance determinant: the estimate is repeated on the part of the rows nearest to it, so
-that the outliers have no say in what is normal. Texts too far from it are rejected.
+that the outliers have no say in what is normal, and at last on all rows that are not far
+from it, so that rare but ordinary values count too. Texts too far from it are rejected.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ FEATURES = ("length", "word_size", "symbols", "repeats")
 CORE = 0.75  # part of the rows that the estimates rest on
 STEPS = 3
 LEAST_ROWS = 200  # smaller groups are judged by the estimate for their language or for all
-MEDIAN_SQUARE = 3.357  # median and limit of the chi-squared distribution with four degrees
-LIMIT = 60.0
-FLOOR = (0.1, 0.02, 0.05, 0.12)  # least spread of a feature, so that a constant one can't reject all else
+# Median, 97.5 % and 99.9 % points of the chi-squared distribution with four degrees. Rows up to
+# the second make the last estimate, rows beyond the third are rejected.
+MEDIAN_SQUARE, WITHIN, LIMIT = 3.357, 11.143, 18.467
+# Least spread of a feature, so that a constant one can't reject all else. Ordinary texts spread by
+# about 0.02 in symbols and 0.07 in repeats, but in one of 50 words a single symbol weighs 0.14 and
+# a phrase said twice 0.35: three times the floors, so that both together still pass.
+FLOOR = (0.1, 0.02, 0.05, 0.12)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -116,13 +121,14 @@ def with_verdicts(statistics: DataFrame) -> DataFrame:
         *(F.first(f"m{i}").alias(f"m{i}") for i in range(len(FEATURES))),
         *(F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(f) - F.col(f"m{i}")), 0.5, 1000), F.lit(FLOOR[i])).alias(f"l{i}{i}") for i, f in enumerate(FEATURES)))
     estimate = width.withColumns({f"l{i}{j}": F.lit(0.0) for i in range(len(FEATURES)) for j in range(i)}).checkpoint()
-    for _ in range(STEPS):
+    scale = F.greatest(F.percentile_approx("square", 0.5, 1000) / MEDIAN_SQUARE, F.lit(1.0))
+    for reach in [F.percentile_approx("square", CORE, 1000)] * STEPS + [WITHIN * scale]:
         far = _with_distance(passed, estimate)
-        edge = far.groupBy("group").agg(F.percentile_approx("square", CORE, 1000).alias("edge")).withColumnRenamed("group", "h").checkpoint()
+        edge = far.groupBy("group").agg(reach.alias("edge")).withColumnRenamed("group", "h").checkpoint()
         estimate = _spread(join_small(far, edge, F.col("group") == F.col("h")), F.col("square") <= F.col("edge")).checkpoint()
     far = _with_distance(passed, estimate)
-    scale = far.groupBy(F.col("group").alias("h")).agg((F.greatest(F.percentile_approx("square", 0.5, 1000), F.lit(0.1)) / MEDIAN_SQUARE).alias("scale")).checkpoint()
-    judged = join_small(far, scale, F.col("group") == F.col("h")).withColumn("kept", F.col("square") <= LIMIT * F.greatest("scale", F.lit(1.0)))
+    limits = far.groupBy(F.col("group").alias("h")).agg((LIMIT * scale).alias("limit")).checkpoint()
+    judged = join_small(far, limits, F.col("group") == F.col("h")).withColumn("kept", F.col("square") <= F.col("limit"))
     columns = [*statistics.columns, "base_failed"]
     return judged.select(*columns, "kept").unionByName(rows.where("base_failed").select(*columns).withColumn("kept", F.lit(False)))
 

@@ -146,6 +146,21 @@ def test_quality_statistics_and_outliers(spark):
     assert quality.judge_documents(spark.createDataFrame([], EMPTY)).count() == 0
 
 
+def test_moderate_outliers_are_rejected(spark):
+    rng = random.Random(7)
+    fresh = lambda n: [f"w{rng.randint(10_000, 99_999)}" for _ in range(n)]
+    rows = [(i, " ".join(fresh(rng.randint(60, 400))), "en", "s") for i in range(400)]
+    for i in range(8):
+        said_twice = fresh(45)  # 90 of 200 words are repeated
+        rows.append((900 + i, " ".join(said_twice + fresh(110) + said_twice), "en", "s"))
+        rows.append((950 + i, " ".join(w + "#" * (k % 10 == 0) for k, w in enumerate(fresh(200))), "en", "s"))
+    phrase = fresh(3)
+    rows.append((990, " ".join(phrase + fresh(70) + phrase + ["100%"]), "en", "s"))
+    found = {r["doc_id"]: r for r in quality.judge_documents(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert {i for i, r in found.items() if not r["kept"]} == {i for i in found if 900 <= i < 990}
+
+
 def test_spot_signatures_follow_edits(spark):
     rng = random.Random(8)
     words = ["the", "of", "and", *[f"w{i}" for i in range(200)]]
