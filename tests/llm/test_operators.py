@@ -45,6 +45,22 @@ def test_trees_select_private_spans_and_redact(spark):
     assert [rows[k]["text"] for k in (2, 3, 4)] == [None, "", "version 4.0 of 2019"] and rows[4]["private_spans"] == []
 
 
+def test_long_keys_are_found_whole():
+    rng = random.Random(5)  # the keys are made up
+    signs = {"hex": "0123456789abcdef", "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-"}
+    for name, alphabet in signs.items():
+        for size in (100, 513, 700, 1700, 5000, 40_000):
+            key = "k" + "".join(rng.choice(alphabet) for _ in range(size - 2)) + "Z"
+            text = f"the token is {key} for now"
+            spans = personal_data.detector().spans(text)
+            assert ("secret", 13, 13 + size) in spans, (name, size)
+            assert personal_data.redacted(text, spans) == "the token is <secret> for now"
+    key = "a4f" * 100 + "x4111111111111111x" + "b7c" * 100
+    assert [tuple(s) for s in personal_data.detector().spans(key)] == [("card", 301, 317), ("secret", 0, 618)]
+    path = "/".join(["some", "folder", "of", "pictures"] * 40) + "/2019"
+    assert personal_data.detector().spans(path) == []
+
+
 def test_boosted_trees_learn_an_exclusive_or():
     x = np.random.default_rng(0).random((600, 3))
     y = (x[:, 0] > 0.5) != (x[:, 1] > 0.5)
