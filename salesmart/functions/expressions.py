@@ -110,6 +110,11 @@ def parse_dotted(text: str | Column) -> Column:
     return F.try_to_date(col_(text), "M.d.yy")
 
 
+def written_date(moment: str | Column) -> Column:
+    """The date of a timestamp as the export wrote it, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(moment)) / 86_400_000_000).cast("int"))
+
+
 def month_start(date: str | Column) -> Column:
     return F.trunc(col_(date), "month")
 

@@ -7,12 +7,14 @@ is a series of ``version=N`` folders; a new version never touches the ones being
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.sources.csv_files import WRITE_OPTIONS
+
 
 def partition_path(table_path: str, key: str, value) -> str:
     return f"{table_path.rstrip('/')}/{key}={value}"
@@ -30,12 +32,12 @@ def write_partition(
     """
     if headers:
         df = df.select(*[F.col(f"`{c}`").alias(h) for c, h in headers.items()])
-    path = partition_path(table_path, key, value)
+    path, options = partition_path(table_path, key, value), WRITE_OPTIONS if fmt == "csv" else {}
     counted = Observation()
     keyed = df.observe(counted, F.count(F.lit(1)).alias("rows")).withColumn(key, F.lit(value))
     (
         keyed.write.mode("overwrite").format(fmt)
-        .option("header", "true")
+        .options(**options)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
         .save(table_path)
@@ -43,10 +45,29 @@ def write_partition(
     if counted.get["rows"] == 0:
         # Without rows the write above touched no partition.
         empty = df.sparkSession.createDataFrame([], df.schema)
-        empty.write.mode("overwrite").format(fmt).option("header", "true").save(path)
+        empty.write.mode("overwrite").format(fmt).options(**options).save(path)
     return path
 
 
+def write_partitions(df: DataFrame, table_path: str, key: str, values: Sequence, order: Sequence[str]) -> None:
+    """Replace the partitions ``values`` of a table with the rows of ``df``, all in one write.
+
+    Rows are dealt out by partition and ``order``, so a large partition is written by several
+    tasks and its files follow each other. A value without rows loses its earlier output; other
+    partitions aren't touched. ``values`` is read on the driver: days, not documents.
+    """
+    spark = df.sparkSession
+    try:
+        earlier = {r[0] for r in spark.read.parquet(table_path).select(key).distinct().collect()}
+    except AnalysisException:
+        earlier = set()
+    written = Observation()
+    rows = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order).observe(written, F.collect_set(key).alias("keys"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(table_path)
+    for value in earlier & set(values) - set(written.get["keys"]):
+        spark.createDataFrame([], df.drop(key).schema).write.mode("overwrite").parquet(partition_path(table_path, key, value))
+
+
 def read_partition(spark: SparkSession, table_path: str, key: str, value) -> DataFrame:
     """Rows of one partition, read through partition discovery so the key is a column."""
     return spark.read.parquet(table_path).where(F.col(key) == F.lit(value))
