@@ -54,31 +54,40 @@ def kept_returns(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame
     lines = t.return_lines
     if cfg.apply_corrections:
         lines = exclude_keys(lines, document_key("return_no", "product_code"), t.corrections, "return_key")
-    return lines.withColumn("value", with_vat("amount", cfg.vat_factor)).withColumn(
-        "condition", stock_condition("facility")
-    )
+    return valued_returns(lines, cfg)
 
 
-def return_stock_pivot(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Returns summed per date, customer, product and description into good and bad stock.
+def valued_returns(lines: DataFrame, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Return lines with their VAT-inclusive ``value`` and the ``condition`` of the stock."""
+    return lines.withColumn("value", with_vat("amount", cfg.vat_factor)).withColumn("condition", stock_condition("facility"))
 
-    Lines with no stock condition or a missing grouping value are left out; a group with
-    no good (bad) line shows 0. Repeated lines add up.
-    """
-    rows = kept_returns(t, cfg).where(
+
+def countable_returns(lines: DataFrame) -> DataFrame:
+    """Valued return lines that count in the reports: no stock condition or grouping value is missing."""
+    return lines.where(
         F.col("condition").isNotNull()
         & F.col("return_date").isNotNull()
         & F.col("customer_code").isNotNull()
         & F.col("product_code").isNotNull()
         & F.col("description").isNotNull()
     )
+
+
+def return_stock_pivot(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
+    """Returns summed per date, customer, product and description into good and bad stock.
+
+    Lines with no stock condition or a missing grouping value are left out; a group with
+    no good (bad) line shows 0. Repeated lines add up. ``extra`` names further columns to
+    group by.
+    """
     pivoted = conditional_sums(
-        rows, RETURN_GROUP_KEYS, "condition", {"good_returns": "FG", "bad_returns": "BO"}, "value"
+        countable_returns(kept_returns(t, cfg)), [*RETURN_GROUP_KEYS, *extra], "condition", {"good_returns": "FG", "bad_returns": "BO"}, "value"
     )
     return pivoted.select(
         *RETURN_GROUP_KEYS,
         F.col("good_returns").cast(REPORT_MONEY).alias("good_returns"),
         F.col("bad_returns").cast(REPORT_MONEY).alias("bad_returns"),
+        *extra,
     )
 
 

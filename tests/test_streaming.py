@@ -5,7 +5,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
-from salesmart.schemas import INVOICE_LINES, RETURN_LINES
+from salesmart.schemas import CORRECTIONS, INVOICE_LINES, RETURN_LINES
 from salesmart.streaming import sales_streams
 
 
@@ -65,3 +65,34 @@ def test_daily_closing_ignores_days_still_open(spark):
     ).awaitTermination()
     got = {r["invoice_date"]: (r["amount"], r["lines"]) for r in spark.read.parquet(f"{base}/table").collect()}
     assert got == {D1: (Decimal(20), 3), D2: (Decimal(7), 2)}
+
+
+def test_line_exported_long_after_the_others_still_counts(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    run = lambda: sales_streams.served_by_day(spark, f"{base}/inbox/*/*.parquet", f"{base}/table", f"{base}/ckpt").awaitTermination()
+    late = [_inv(D1, "L", "C1", "P3", 3, "ITEM", 9, dt.datetime(2026, 1, 1))]
+    for name, rows in (("1", BATCH_1), ("2", BATCH_2), ("3", late + late)):
+        spark.createDataFrame(rows, INVOICE_LINES).write.parquet(f"{base}/inbox/{name}")
+        run()
+    got = {(r["invoice_date"], r["customer_code"]): r["amount"] for r in spark.read.parquet(f"{base}/table").collect()}
+    assert got[D1, "C1"] == Decimal(18)
+
+
+def test_net_sales_withdraw_wrong_documents_in_any_order(spark):
+    """A day whose lines are all withdrawn disappears; a key logged twice withdraws once."""
+    returns = [(D1, "R1", "C1", "n", "R1", "P1", "d", fac, "Case", Decimal(1), Decimal(a), None, E1, "r", i)
+               for i, (fac, a) in enumerate([("Main BO", 10), ("Virtual", 20), ("WH_FG", 70)])]
+    log = lambda *keys: spark.createDataFrame([(i, r, "c", E1, None, None, "l", n) for n, (i, r) in enumerate(keys)], CORRECTIONS)
+    data = {
+        "inv1": ("inv", spark.createDataFrame(BATCH_1, INVOICE_LINES)), "inv2": ("inv", spark.createDataFrame(BATCH_2, INVOICE_LINES)),
+        "ret": ("ret", spark.createDataFrame(returns, RETURN_LINES)),
+        "log1": ("log", log(("A_P2", None), ("A_P2", None), (None, None))), "log2": ("log", log(("B_P1", "R9_P1"))),
+    }
+    for order in (["inv1", "ret", "log1", "inv2", "log2"], ["log2", "log1", "ret", "inv2", "inv1"]):
+        base = tempfile.mkdtemp(prefix="net-")
+        for name in order:
+            kind, rows = data[name]
+            rows.write.parquet(f"{base}/{kind}/{name}")
+            sales_streams.live_net_sales(spark, *(f"{base}/{k}/*/*.parquet" for k in ("inv", "ret", "log")), f"{base}/table", f"{base}/ckpt").awaitTermination()
+        got = [tuple(r) for r in sales_streams.current_net_sales(spark, f"{base}/table").collect()]
+        assert got == [(D1, "C1", Decimal(10), Decimal("22.4"), Decimal("11.2"), Decimal("-23.6"))]
