@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.config import DEFAULT_SETTINGS
 from salesmart.plans import (
+    accounts,
     analysis,
+    backfill,
+    bridge,
     categories,
     consolidation,
     customers,
+    exports,
     forecast,
+    history,
     periods,
     prepare,
     pricing,
+    profile,
     quality,
     runs,
     sales,
@@ -134,6 +140,10 @@ def inactive_routed_customers(spark: SparkSession, root: str) -> DataFrame:
     return customers.inactive_routed_customers(_t(spark, root), DEFAULT_SETTINGS)
 
 
+def duplicate_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.duplicate_customer_accounts(_t(spark, root))
+
+
 def route_strike_rate(spark: SparkSession, root: str) -> DataFrame:
     return customers.route_strike_rate(_t(spark, root), DEFAULT_SETTINGS)
 
@@ -151,6 +161,10 @@ def missing_categories(spark: SparkSession, root: str) -> DataFrame:
     return publish(categories.missing_categories(t, DEFAULT_SETTINGS), path)
 
 
+def suggested_categories(spark: SparkSession, root: str) -> DataFrame:
+    return categories.suggested_categories(_t(spark, root), DEFAULT_SETTINGS)
+
+
 def category_choices(spark: SparkSession, root: str) -> DataFrame:
     return categories.category_choices(_t(spark, root))
 
@@ -217,6 +231,10 @@ def duplicate_export_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_export_rows(_t(spark, root))
 
 
+def export_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.export_column_profile(_t(spark, root))
+
+
 def facility_stock_condition(spark: SparkSession, root: str) -> DataFrame:
     return quality.facility_stock_condition(_t(spark, root))
 
@@ -237,6 +255,23 @@ def vat_breakdown_daily(spark: SparkSession, root: str) -> DataFrame:
     return quality.vat_breakdown_daily(_t(spark, root), DEFAULT_SETTINGS)
 
 
+# What was known, bought or in force on an earlier day.
+def return_source_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return history.return_source_invoices(_t(spark, root), DEFAULT_SETTINGS)
+
+
+def sales_credit_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    return history.sales_credit_at_sale(_t(spark, root), DEFAULT_SETTINGS)
+
+
+def restated_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return history.restated_daily_sales(_t(spark, root), DEFAULT_SETTINGS)
+
+
+def month_end_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return bridge.month_end_bridge(_t(spark, root), DEFAULT_SETTINGS)
+
+
 # Sales analyses.
 def branch_daily_flash(spark: SparkSession, root: str) -> DataFrame:
     return analysis.branch_daily_flash(_t(spark, root), DEFAULT_SETTINGS)
@@ -341,9 +376,20 @@ def month_end_close(spark: SparkSession, root: str) -> DataFrame:
     return runs.month_end_close(_t(spark, root), None, _published(spark, root, "month_end"))
 
 
+def backfill_daily_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the sales reports of every report date that has exports under ``root``."""
+    return backfill.backfill_daily_reports(_t(spark, root), _published(spark, root, "backfill"))
+
+
+def publish_sales_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the three sales reports as files under the latest invoice date."""
+    t = _t(spark, root)
+    return exports.publish_sales_reports(t, runs.latest_invoice_date(t), _published(spark, root, "report_files"))
+
+
 def land_export_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land the exports under the latest invoice date, quarantining incomplete rows."""
-    t = open_tables(spark, root, as_written=True)
+    t = _t(spark, root)
     return landing.land_export_tables(t, runs.latest_invoice_date(t), _published(spark, root, "landing"))
 
 

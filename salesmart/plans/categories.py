@@ -7,7 +7,7 @@ snapshot of the reference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
@@ -22,6 +22,7 @@ from salesmart.plans.prepare import (
     return_stock_pivot,
 )
 from salesmart.plans.pricing import STANDARD_PRICE_LIST_CTE, standard_price_list
+from salesmart.session import state_root
 from salesmart.sources.sinks import latest_version, read_snapshot, write_snapshot
 from salesmart.sources.tables import Tables
 
@@ -111,6 +112,56 @@ def apply_category_assignments(categories: DataFrame, assignments: DataFrame) ->
     return updated.unionByName(inserted)
 
 
+def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that were added to the category reference or changed in it between two snapshots.
+
+    One row per changed or added row: ``change`` is 'changed' or 'added', with the category and
+    description before and after. The reference has no key and may repeat rows. So equal rows of
+    both snapshots cancel out by number first; what is left of a product is paired in order,
+    each row with one of the same further columns (brand and so on). Rows taken out of the
+    reference aren't listed.
+    """
+    kept = [c for c in after.columns if c not in ("category", "description")]
+    signed = after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+    left = signed.groupBy(*after.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    rows = left.withColumn("_new", F.col("_n") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n"))))
+    turn = F.row_number().over(Window.partitionBy(*kept, "_new").orderBy("category", "description", "_copy"))
+    side = lambda new, name: F.max(F.when(F.col("_new") == F.lit(new), F.struct("category", "description"))).alias(name)
+    pairs = rows.withColumn("_turn", turn).groupBy(*kept, "_turn").agg(side(True, "_after"), side(False, "_before"))
+    return pairs.where("_after is not null").select(
+        "product_code", F.when(F.col("_before").isNull(), "added").otherwise("changed").alias("change"),
+        F.col("_before.category").alias("old_category"), "_after.category",
+        F.col("_before.description").alias("old_description"), "_after.description")
+
+
+def _word_sets(descriptions: DataFrame, words: str) -> DataFrame:
+    """Adds the different words of ``description``: letters and digits in a row, in lower case."""
+    found = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
+    return descriptions.withColumn(words, found)
+
+
+def suggested_categories(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """For every product of the work list, the category of the product described most alike.
+
+    Likeness is the share of words that both descriptions have. Only descriptions that share a
+    word are compared, each different one once. Ties go to the least product code, then to the
+    least category; a product without any shared word gets no suggestion.
+    """
+    state_root(t.spark)
+    work = _word_sets(missing_categories(t, cfg), "_words").checkpoint()
+    known = _word_sets(t.categories.where(~is_blank("category")), "_known").groupBy("_known").agg(
+        F.min(F.struct(F.col("product_code").alias("code"), F.col("category").alias("category"))).alias("_like"))
+    asked = work.select("_words").distinct().select("_words", F.explode("_words").alias("_word"))
+    shared = asked.join(known.select("*", F.explode("_known").alias("_word")), "_word").groupBy("_words", "_known", "_like").agg(
+        F.count(F.lit(1)).alias("_shared"))
+    likeness = F.col("_shared") / (F.size("_words") + F.size("_known") - F.col("_shared"))
+    best = shared.withColumn("_likeness", likeness).groupBy(F.col("_words").alias("_asked")).agg(
+        F.min(F.struct((-F.col("_likeness")).alias("far"), "_like")).alias("_best"))
+    return work.join(best, F.col("_words") == F.col("_asked"), "left").select(
+        "product_code", "description", F.regexp_replace("_best._like.category", r"^\s+|\s+$", "").alias("category"),
+        F.col("_best._like.code").alias("like_product"), (-F.col("_best.far")).alias("likeness"))
+
+
 def category_fanout_products(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Codes whose lookups multiply report rows: listed twice in the category reference or
     priced under several descriptions in list M0."""
@@ -177,3 +228,15 @@ def publish_category_snapshot(categories: DataFrame, assignments: DataFrame, roo
     version = 0 if current is None else current + 1
     write_snapshot(apply_category_assignments(categories, assignments), root, version)
     return read_snapshot(spark, root, version)
+
+SUGGESTED_CATEGORIES_SQL = f"""
+WITH work AS ({MISSING_CATEGORIES_SQL}),
+asked AS (SELECT product_code, description, list_distinct(regexp_extract_all(lower(description), '[\\p{{L}}\\p{{Nd}}]+')) AS words FROM work),
+known AS (SELECT product_code, category, list_distinct(regexp_extract_all(lower(description), '[\\p{{L}}\\p{{Nd}}]+')) AS words
+          FROM categories WHERE regexp_matches(category, '[^ \\t\\n\\r\\f\\v]')),
+pairs AS (SELECT a.product_code, k.product_code AS like_product, k.category, len(list_intersect(a.words, k.words)) AS n, len(a.words) + len(k.words) AS both_sizes
+          FROM asked a JOIN known k ON len(list_intersect(a.words, k.words)) > 0),
+best AS (SELECT *, n / (both_sizes - n) AS likeness,
+                row_number() OVER (PARTITION BY product_code ORDER BY n / (both_sizes - n) DESC, like_product, category) AS turn FROM pairs)
+SELECT w.product_code, w.description, regexp_replace(b.category, '^\\s+|\\s+$', '', 'g') AS category, b.like_product, b.likeness
+FROM work w LEFT JOIN best b ON b.product_code IS NOT DISTINCT FROM w.product_code AND b.turn = 1"""

@@ -211,6 +211,12 @@ def update_customer_history(snapshot: DataFrame, history_root: str) -> DataFrame
     return stored_customer_history(spark, history_root)
 
 
+def latest_customers(customers: DataFrame) -> DataFrame:
+    """Each code's latest row: the last by creation date (unknown first), then by source row."""
+    order = [-F.datediff(parse_mdy("created_date"), F.lit(date(1970, 1, 1))), -F.col("source_row")]
+    return keep_first(customers, ["customer_code"], order)
+
+
 def merge_customer_snapshot(updates: DataFrame, target_root: str) -> DataFrame:
     """Upsert customer master rows into the current-state table at ``target_root``.
 
@@ -225,10 +231,7 @@ def merge_customer_snapshot(updates: DataFrame, target_root: str) -> DataFrame:
     incoming = updates.select(*state_cols)
     if current_version is not None:
         incoming = read_snapshot(spark, target_root, current_version).select(*state_cols).unionByName(incoming)
-    rows = incoming.withColumn("created", parse_mdy("created_date"))
-    # Last in (created, unknown first; then source_row) == first in (created desc, unknown last; source_row desc).
-    order = [-F.datediff(F.col("created"), F.lit(date(1970, 1, 1))), -F.col("source_row")]
-    merged = keep_first(rows, ["customer_code"], order).drop("created")
+    merged = latest_customers(incoming)
     version = 0 if current_version is None else current_version + 1
     write_snapshot(merged, target_root, version)
     return read_snapshot(spark, target_root, version).select(

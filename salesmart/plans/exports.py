@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.config import DEFAULT_SETTINGS, ReportSettings
+from salesmart.plans import sales
+from salesmart.sources.csv_files import read_csv
 from salesmart.sources.sinks import read_partition, write_partition
+from salesmart.sources.tables import Tables
 
 # Printed headers of each report, in the order of its columns.
 _SALES_START = ("Week", "Branch Name", "Employee Code", "Employee Name", "Channel")
@@ -44,3 +50,34 @@ def export_reports(spark: SparkSession, output_root: str, report_date: date, exp
             report.orderBy(*order), f"{export_root}/{name}", "report_date", report_date, fmt,
             dict(zip(report.columns, headers, strict=True)),
         )
+
+
+# The headers under which readers expect sums.
+SUMMED_HEADERS = ("Volume", "Value", "Net Value", "Good Stock Returns", "Bad Stock Returns")
+
+
+def file_contents(spark: SparkSession, path: str, report: str) -> DataFrame:
+    """What a published file holds: per column its position, header, filled values and total."""
+    rows = read_csv(spark, path)
+    counts = rows.agg(*(
+        F.struct(
+            F.lit(report).alias("report"), F.lit(place).alias("position"), F.lit(header).alias("header"),
+            F.count_if(F.col(f"`{header}`") != "").alias("filled"),
+            (F.coalesce(F.sum(F.col(f"`{header}`").cast("double")), F.lit(0.0)) if header in SUMMED_HEADERS else F.lit(None).cast("double")).alias("total"),
+        ).alias(f"c{place}") for place, header in enumerate(rows.columns, 1)))
+    return counts.select(F.inline(F.array(*counts.columns)))
+
+
+def publish_sales_reports(t: Tables, report_date: date, export_root: str, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the three sales reports as comma-separated files under their printed headers.
+
+    The report date's earlier files are replaced. Text comes back from the files exactly as it
+    went in. Returns the files' contents as read back, one row per report and column.
+    """
+    contents = []
+    for name, build in (("net_invoiced", sales.net_invoiced), ("served_invoice", sales.served_invoice), ("sales_orders", sales.sales_orders)):
+        report = build(t, cfg)
+        headers = dict(zip(report.columns, REPORT_HEADERS[name], strict=True))
+        path = write_partition(report, f"{export_root}/{name}", "report_date", report_date, "csv", headers)
+        contents.append(file_contents(t.spark, path, name))
+    return reduce(DataFrame.unionByName, contents)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -208,17 +208,23 @@ def labelled_customers(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Dat
     )
 
 
+def churn_score(model: PipelineModel) -> Column:
+    """The fitted model's probability of churning as plain arithmetic over the feature columns."""
+    _, scaler, regression = model.stages
+    score = F.lit(float(regression.intercept))
+    for name, weight, mean, spread in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std, strict=True):
+        if spread > 0:
+            score = score + (F.col(name) - float(mean)) * float(weight / spread)
+    return 1 / (1 + F.exp(-score))
+
+
 def customer_churn_model(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Churn likelihood of each active customer: a logistic regression trained on the
     master's blocked or inactive customers against the active ones, over purchase-history
     features. Columns: customer_code and churn_score (probability of churning)."""
-    from pyspark.ml.functions import vector_to_array
-
     model = churn_pipeline().fit(labelled_customers(t, cfg))
     active = customer_features(t, cfg).where(F.col("status") == cfg.active_status)
-    return model.transform(active).select(
-        "customer_code", vector_to_array("probability")[1].alias("churn_score")
-    )
+    return active.select("customer_code", churn_score(model).alias("churn_score"))
 
 
 def churn_holdout_auc(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, seed: int = 7) -> float:
@@ -227,7 +233,5 @@ def churn_holdout_auc(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, seed: i
 
     data = labelled_customers(t, cfg)
     train, test = data.randomSplit([0.8, 0.2], seed=seed)
-    model = churn_pipeline().fit(train)
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(test)
-    )
+    scored = test.withColumn("score", churn_score(churn_pipeline().fit(train)))
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(scored)

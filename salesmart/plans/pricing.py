@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +82,16 @@ def named_price_reference(given: DataFrame) -> DataFrame:
     )
 
 
+def stacked_price_references(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Supplied price lists as one reference: ``price_list`` (the list's name), ``product_code``
+    and ``price``. Each list's columns are told by its own headings; repeated codes stay."""
+    parts = [
+        named_price_reference(given).select(F.lit(name).alias("price_list"), "product_code", F.col("case_price").alias("price"))
+        for name, given in lists.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) for the price lists.
 def _price_list_cte(name: str, keep: str) -> str:
     return f"""

@@ -9,6 +9,8 @@ join every standard-list price row of the stripped code for the case volume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,21 +88,21 @@ def _sorted(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("date").asc_nulls_last(), F.col("customer_code").asc_nulls_last())
 
 
-def served_invoice_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Served-invoice report rows, unsorted."""
-    facts = prepare_invoices(t, cfg).select(
+def served_invoice_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
+    """Served-invoice report rows, unsorted; ``extra`` keeps further columns of the export."""
+    facts = prepare_invoices(t, cfg, extra).select(
         F.col("invoice_date").alias("date"), "customer_code", "product_code", "description",
-        F.col("amount").cast(REPORT_MONEY).alias("value"),
+        F.col("amount").cast(REPORT_MONEY).alias("value"), *extra,
     )
-    return _served_layout(enrich_sales(facts, t, "value", cfg))
+    return _served_layout(enrich_sales(facts, t, "value", cfg), extra)
 
 
-def _served_layout(rows: DataFrame) -> DataFrame:
+def _served_layout(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
     return rows.select(
         "rd_name", "date", "week", "branch", "employee_code", "employee_name", "channel",
         "customer_code", F.col("m_customer_name").alias("customer_name"), "category",
         "product_code", "description", "volume", "value", "supervisor",
-        F.col("classification").alias("channel_type"),
+        F.col("classification").alias("channel_type"), *extra,
     )
 
 
@@ -109,12 +111,12 @@ def served_invoice(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFra
     return _sorted(served_invoice_rows(t, cfg))
 
 
-def sales_order_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Sales-order report rows, unsorted."""
-    facts = prepare_orders(t, cfg).select(
-        F.col("order_date").alias("date"), "customer_code", "product_code", "description", "value"
+def sales_order_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
+    """Sales-order report rows, unsorted; ``extra`` keeps further columns of the export."""
+    facts = prepare_orders(t, cfg, extra).select(
+        F.col("order_date").alias("date"), "customer_code", "product_code", "description", "value", *extra
     )
-    return _served_layout(enrich_sales(facts, t, "value", cfg))
+    return _served_layout(enrich_sales(facts, t, "value", cfg), extra)
 
 
 def sales_orders(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -122,21 +124,22 @@ def sales_orders(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame
     return _sorted(sales_order_rows(t, cfg))
 
 
-def net_invoiced_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def net_invoiced_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
     """Net-invoiced report rows, unsorted.
 
     Invoice lines and return groups are stacked as separate rows before one shared
-    enrichment; a return group has served 0 and so a negative net value.
+    enrichment; a return group has served 0 and so a negative net value. ``extra`` keeps
+    further columns of both exports.
     """
     zero = F.lit(0).cast(REPORT_MONEY)
-    served = prepare_invoices(t, cfg).select(
+    served = prepare_invoices(t, cfg, extra).select(
         F.col("invoice_date").alias("date"), "customer_code", "product_code", "description",
         F.col("amount").cast(REPORT_MONEY).alias("served"),
-        zero.alias("good_returns"), zero.alias("bad_returns"),
+        zero.alias("good_returns"), zero.alias("bad_returns"), *extra,
     )
-    returns = return_stock_pivot(t, cfg).select(
+    returns = return_stock_pivot(t, cfg, extra).select(
         F.col("return_date").alias("date"), "customer_code", "product_code", "description",
-        zero.alias("served"), "good_returns", "bad_returns",
+        zero.alias("served"), "good_returns", "bad_returns", *extra,
     )
     facts = served.unionByName(returns).withColumn(
         "net_value",
@@ -148,7 +151,7 @@ def net_invoiced_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Data
         "customer_code", F.col("m_customer_name").alias("customer_name"), "category",
         "product_code", "description", "volume", "net_value", "good_returns", "bad_returns",
         F.col("classification").alias("channel_classification"), "barangay", "town",
-        "province", "supervisor", "rtm_model",
+        "province", "supervisor", "rtm_model", *extra,
     )
 
 

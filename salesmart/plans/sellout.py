@@ -7,6 +7,8 @@ stripping applies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +26,20 @@ PREVIEW_ORDER = (
 )
 
 
-def net_sellout_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Net sell-out rows, unsorted."""
+def net_sellout_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
+    """Net sell-out rows, unsorted; ``extra`` keeps further columns of both exports."""
     invoices = t.invoice_lines.where(is_not("item_type", cfg.tax_item_type)).select(
         F.col("invoice_no").alias("document_number"),
         F.col("invoice_date").alias("transaction_date"),
         "employee_id", "customer_code", "customer_name",
         F.col("item_code").alias("product_code"),
-        "description", "uom", "quantity",
+        "description", "uom", "quantity", *extra,
     )
     returns = t.return_lines.where(is_not("return_type", cfg.excluded_return_type)).select(
         F.col("return_no").alias("document_number"),
         F.col("return_date").alias("transaction_date"),
         "employee_id", "customer_code", "customer_name", "product_code", "description", "uom",
-        returned_quantity("quantity").alias("quantity"),
+        returned_quantity("quantity").alias("quantity"), *extra,
     )
     rows = invoices.unionByName(returns)
     if cfg.sellout_token is not None:

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from salesmart.config import ReportSettings
-from salesmart.plans import categories, pricing, sales, sellout
+from salesmart.plans import bridge, categories, customers, pricing, runs, sales, sellout
 from salesmart.sources.tables import Tables
 
 D2, D3 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
@@ -118,6 +118,37 @@ def test_totals_and_other_reports(t):
     assert [(r["value"], r["volume"]) for r in orders] == [(Decimal(224), 2.0)]
 
 
+def test_month_end_keeps_wrong_documents_and_legacy_codes(t, scratch_dir):
+    """INV3 (560) and RET5 (11.20 with VAT) are logged as wrong, SKU1_old has no price of its own."""
+    rows = {(r["date"], r["product_code"], r["net_value"], round(r["volume"], 9)) for r in runs.net_invoiced_for_month(t, "2026-03").collect()}
+    assert rows == {
+        (D2, "SKU1", Decimal(224), 2.0), (D2, "SKU1_old", Decimal(112), 0.0), (D3, "SKU1", Decimal(560), 5.0),
+        (D3, "SKU2", Decimal(50), 0.0), (D3, "SKU1", Decimal(0), 0.0), (D3, "SKU1", Decimal("-179.2"), -1.6),
+    }
+    controls = {r["report"]: (r["row_count"], r["value_total"]) for r in runs.month_end_close(t, "2026-03", f"{scratch_dir}/golden-month").collect()}
+    assert controls == {"net_invoiced": (6, Decimal("766.8")), "standard_price_list": (1, Decimal(112)), "van_price_list": (1, Decimal("123.2"))}
+
+
+def test_month_end_bridge(t):
+    row = bridge.month_end_bridge(t).where("branch = 'North'").first()
+    # SKU2 was sold to a customer without a branch. Each step moves one kind of line.
+    assert (row["daily_value"], row["uncorrected_value"], row["month_end_value"]) == (Decimal(168), Decimal("716.8"), Decimal("716.8"))
+    assert [round(row[f"{form}_volume"], 6) for form in ("daily", "uncorrected", "month_end")] == [1.5, 6.4, 5.4]
+
+
+def test_customer_list_settings(t, spark):
+    later = spark.createDataFrame([("C1", "Customer One B", "Retail", "KA", "R1", "Rep One", "North", "B", "City", "Prov", "Booking",
+                                    "Active/Approved", "Urban", "2/5/2024", 2)], t.customers.schema)
+    both = t.with_table("customers", t.customers.unionByName(later)).with_table(
+        "routes", spark.createDataFrame([], "customer_code string, route_code string")).with_table(
+        "account_groups", spark.createDataFrame([(3, "Retail", "Small")], "source_row long, classification string, account_group string"))
+    pick = lambda **settings: [(r["customer_name"], r["account_group"]) for r in customers.customer_master_list(both, ReportSettings(**settings)).collect()]
+    assert pick() == [("Customer One", "Small")]
+    assert pick(keep_customer="latest") == [("Customer One B", "Small")]
+    assert pick(house_accounts=("C1",)) == [("Customer One", "H ACCT")]
+    assert pick(house_accounts=("C2",)) == [("Customer One", "Small")]
+
+
 def test_price_lists(t):
     m0 = [tuple(r)[2:] for r in pricing.standard_price_list(t).collect()]
     m3 = [tuple(r)[2:] for r in pricing.van_price_list(t).collect()]

@@ -9,7 +9,9 @@ import pytest
 from conftest import data_dir
 from compare import assert_same
 from salesmart import jobs
-from salesmart.plans import analysis, categories, consolidation, customers, periods, prepare, pricing, quality, runs, sales, sellout
+from salesmart.plans import (
+    analysis, bridge, categories, consolidation, customers, history, periods, prepare, pricing, profile, quality, runs, sales, sellout,
+)
 from salesmart.sources import landing
 
 CASES = {
@@ -78,6 +80,12 @@ CASES = {
     "sellout_by_customer_month": (jobs.sellout_by_customer_month, analysis.SELLOUT_BY_CUSTOMER_MONTH_SQL),
     "report_period_labels": (jobs.report_period_labels, periods.REPORT_PERIOD_LABELS_SQL),
     "daily_close": (jobs.daily_close, runs.DAILY_CLOSE_SQL),
+    "return_source_invoices": (jobs.return_source_invoices, history.RETURN_SOURCE_INVOICES_SQL),
+    "sales_credit_at_sale": (jobs.sales_credit_at_sale, history.SALES_CREDIT_AT_SALE_SQL),
+    "restated_daily_sales": (jobs.restated_daily_sales, history.RESTATED_DAILY_SALES_SQL),
+    "month_end_bridge": (jobs.month_end_bridge, bridge.MONTH_END_BRIDGE_SQL),
+    "suggested_categories": (jobs.suggested_categories, categories.SUGGESTED_CATEGORIES_SQL),
+    "export_column_profile": (jobs.export_column_profile, profile.EXPORT_COLUMN_PROFILE_SQL),
     "land_export_tables": (jobs.land_export_tables, landing.LAND_EXPORT_TABLES_SQL),
 }
 
