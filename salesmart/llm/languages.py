@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.arrow_rows import values, with_columns
+from salesmart.llm.small_tables import join_small
+from salesmart.session import state_root
 
-SAMPLE_TEXTS, SAMPLE_CHARS = 300, 200  # sample of a language: so many texts, so much of each
-LETTERS = 60  # most common letters that are told apart; rarer ones match nothing
+SAMPLE_TEXTS, SAMPLE_CHARS = 200, 60_000  # sample of a language: whole texts, up to so many and so much together
+LETTERS = 60  # most common letters with a sign of their own; rarer ones are spelt with several
+DIGITS = 16  # further signs that spell the number of a rare letter
 STRETCH = 1024  # characters parsed in a row; a new stretch starts a new phrase
 TOGETHER = 1 << 21  # characters parsed at a time
 UNKNOWN = "und"
+RARE, SPELT = 255, 5  # mark of a letter without a sign, and the digits that spell it
 
 
 def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
@@ -61,29 +65,38 @@ def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
 
 
 class LanguageModel:
-    """Automata of all languages over one alphabet: 0 is any run of other characters, 1 any
-    rare letter."""
+    """Automata of all languages over one alphabet of signs: 0 is any run of other characters,
+    then come the common letters and the digits that spell all others."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in samples]
         common = Counter(c for _, text in samples for c in text.lower() if c.isalpha()).most_common(LETTERS)
         self._code = np.zeros(0x110000, dtype=np.uint8)
-        self._code[[c for c in range(0x110000) if chr(c).isalpha()]] = 1
-        for code, (letter, _) in enumerate(common, 2):
+        self._code[[c for c in range(0x110000) if chr(c).isalpha()]] = RARE
+        for code, (letter, _) in enumerate(common, 1):
             self._code[ord(letter)] = code
-        self._width = len(common) + 2
+        self._digits = len(common) + 1
+        self._width = self._digits + DIGITS
         tables, starts = [], [0]
         for _, text in samples:
-            codes = self._codes(text)
-            table = suffix_automaton(codes[codes != 1].tolist(), self._width)
+            table = suffix_automaton(self._codes(text).tolist(), self._width)
             tables.append(np.where(table > 0, table + starts[-1], 0))
             starts.append(starts[-1] + len(table))
         self._next = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
         self._start = np.array(starts[:-1], dtype=np.int32)[:, None]
 
     def _codes(self, text: str) -> np.ndarray:
-        codes = self._code[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
-        return codes[(codes > 0) | (np.append(1, codes[:-1]) > 0)]
+        letters = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        codes = self._code[letters]
+        kept = (codes > 0) | (np.append(1, codes[:-1]) > 0)
+        letters, codes = letters[kept], codes[kept]
+        rare = codes == RARE
+        if not rare.any():
+            return codes
+        size = np.where(rare, SPELT, 1)
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        digits = np.repeat(letters, size) >> (4 * (SPELT - 1 - place)).astype(np.uint32) & np.uint32(DIGITS - 1)
+        return np.where(np.repeat(rare, size), self._digits + digits, np.repeat(codes, size)).astype(np.uint8)
 
     def phrases(self, codes: list[np.ndarray]) -> np.ndarray:
         """[language, text]: the number of phrases of each text."""
@@ -131,18 +144,22 @@ def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """(language, sample text) for each ``lang`` value, from rows of (doc_id, text, lang).
 
-    Takes SAMPLE_TEXTS rows per language, those with the smallest hash of doc_id, and
-    SAMPLE_CHARS characters from the middle of each. Rows with a null lang don't count.
+    Takes whole texts, in the order of a hash of doc_id, up to SAMPLE_TEXTS of a language and
+    SAMPLE_CHARS characters together; one text is taken however long it is. Rows with a null
+    lang don't count.
     """
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang").distinct()
-           .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_TEXTS).select("doc_id", "lang"))
-    middle = F.greatest(F.lit(1), ((F.length("text") - SAMPLE_CHARS) / 2).cast("int"))
-    rows = (labelled.join(F.broadcast(ids), ["doc_id", "lang"]).where("text is not null")
-            .select("lang", "doc_id", F.col("text").substr(middle, F.lit(SAMPLE_CHARS)).alias("part")).distinct().collect())
+    state_root(labelled.sparkSession)
+    rows = labelled.where("lang is not null and doc_id is not null and text <> ''").select("doc_id", "lang", F.length("text").alias("size")).distinct()
+    # Of a common language only some rows are ranked, several times as many as are taken.
+    some = rows.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_rows")).checkpoint()
+    drawn = join_small(rows, some, (F.col("lang") == F.col("_lang"))).where(F.pmod(F.xxhash64("doc_id"), "_rows") < 4 * SAMPLE_TEXTS)
+    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "size")
+    before = F.coalesce(F.sum("size").over(turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ids = drawn.select("doc_id", "lang", F.row_number().over(turn).alias("turn"), (before + F.col("size")).alias("so_far")).where(
+        (F.col("turn") == 1) | (F.col("turn") <= SAMPLE_TEXTS) & (F.col("so_far") <= SAMPLE_CHARS)).select("doc_id", "lang")
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows):
-        samples.setdefault(row["lang"], []).append(row["part"])
+    for row in sorted(labelled.join(F.broadcast(ids), ["doc_id", "lang"]).where("text <> ''").select("lang", "doc_id", "text").distinct().collect()):
+        samples.setdefault(row["lang"], []).append(row["text"])
     return tuple((lang, "\n".join(parts)) for lang, parts in sorted(samples.items()))
 
 
