@@ -122,6 +122,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(encode, FILE_SCHEMA)
      .write.option("parquet.writer.version", "v2")
+     .option("maxRecordsPerFile", 0)  # one file a task: places are counted per file
      .option("parquet.block.size", ROW_GROUP_BYTES)
      .option("parquet.page.size", PAGE_BYTES)
      .option("parquet.page.row.count.limit", PAGE_ROWS)
@@ -131,13 +132,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
      .parquet(path))
 
 
+def ids_before(sizes: DataFrame) -> DataFrame:
+    """(file, before): how many ids stand in the files before each one, from (file, ids).
+
+    Files follow each other by the number in their name, which has five digits at least."""
+    part = F.regexp_extract("file", "^part-([0-9]+)", 1).cast("long")
+    before = F.sum("ids").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    return sizes.select("file", F.coalesce(before, F.lit(0)).alias("before"))
+
+
 def read_starts(spark: SparkSession, path: str) -> DataFrame:
     """(file, before): how many ids stand in the files before each one. Reads no tokens."""
-    sizes = (spark.read.schema(FILE_SCHEMA).parquet(path)
-             .groupBy(F.col("_metadata.file_name").alias("file"))
-             .agg(F.max(F.col("start_in_file") + F.col("n_tokens")).alias("ids")))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
+    return ids_before(spark.read.schema(FILE_SCHEMA).parquet(path)
+                      .groupBy(F.col("_metadata.file_name").alias("file"))
+                      .agg(F.max(F.col("start_in_file") + F.col("n_tokens")).alias("ids")))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
