@@ -54,17 +54,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, total:
     mixture. Equal rows are drawn alike. An empty table gives an empty mixture.
     """
     state_root(docs.sparkSession)
-    docs = docs.drop("copy")
     rates = target_rates(docs, weights, total).withColumn("draws", F.greatest(F.lit(1), F.ceil(F.col("rate") / STEP)).cast("int"))
-    rates = rates.select(F.col("source").alias("_source"), "draws", _poisson_table(F.col("rate") / F.col("draws")).alias("_sums")).checkpoint()
-    place = lambda draw: (F.xxhash64(F.lit(seed), draw, F.col("_mark")) / F.lit(2.0**64)) + 0.5
-    drawn = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), lambda n, draw: n + F.size(F.filter("_sums", lambda s: s <= place(draw))))
-    marked = docs.withColumn("_mark", F.xxhash64("doc_id", "text"))
-    copies = (join_small(marked, rates, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_times", drawn).where("_times > 0")
-              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times")))))
-    return (copies.withColumn("_turn", F.xxhash64(F.lit(seed + 1), "_mark", "copy")).drop("_mark", "_source", "_sums", "draws", "_times")
-            .repartition("_turn").sortWithinPartitions("_turn").drop("_turn"))
+    rates = rates.select("source", "draws", _poisson_table(F.col("rate") / F.col("draws")).alias("sums")).checkpoint()
+    place = lambda draw: (F.xxhash64(F.lit(seed), draw, F.col("mark")) / F.lit(2.0**64)) + 0.5
+    drawn = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), lambda n, draw: n + F.size(F.filter("sums", lambda s: s <= place(draw))))
+    # The document travels in one column, so that its own columns may have any name.
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "copy")).alias("row"), F.xxhash64("doc_id", "text").alias("mark"))
+    copies = (join_small(marked, rates, F.col("row.source").eqNullSafe(F.col("source")))
+              .withColumn("times", drawn).where("times > 0")
+              .select("row", "mark", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")))
+    return (copies.select("row", "copy", F.xxhash64(F.lit(seed + 1), "mark", "copy").alias("turn"))
+            .repartition("turn").sortWithinPartitions("turn").select("row.*", "copy"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -87,11 +87,12 @@ def compare_texts(rows: DataFrame, text: str, others: dict[str, str]) -> DataFra
 
     Adds ``fingerprint``, and for each item (name, column) of ``others`` its fingerprint as
     ``<name>_fingerprint`` and its likeness to the text as ``near_<name>``. The compared
-    columns are dropped, all rows and further columns stay.
+    columns are dropped, all rows and further columns stay; columns of the new names are replaced.
     """
-    signed = rows.withColumns({"_signs": signatures(F.col(text))} | {f"_{name}": signatures(F.col(column)) for name, column in others.items()})
-    kept = [c for c in rows.columns if c not in (text, *others.values())]
-    return signed.select(
-        *(f"`{c}`" for c in kept), fingerprint(F.col("_signs")).alias("fingerprint"),
-        *(fingerprint(F.col(f"_{name}")).alias(f"{name}_fingerprint") for name in others),
-        *(likeness(F.col("_signs"), F.col(f"_{name}")).cast("double").alias(f"near_{name}") for name in others))
+    sets = [F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"), signatures(F.col(text)).alias("own")]
+    signed = rows.select(*sets, *(signatures(F.col(column)).alias(f"set{i}") for i, column in enumerate(others.values())))
+    new = {"fingerprint": fingerprint(F.col("own"))}
+    new |= {f"{name}_fingerprint": fingerprint(F.col(f"set{i}")) for i, name in enumerate(others)}
+    new |= {f"near_{name}": likeness(F.col("own"), F.col(f"set{i}")).cast("double") for i, name in enumerate(others)}
+    kept = [c for c in rows.columns if c not in (text, *others.values(), *new)]
+    return signed.select(*(F.col(f"row.`{c}`") for c in kept), *(value.alias(name) for name, value in new.items()))
