@@ -17,35 +17,45 @@ from salesmart.llm import byte_pairs, mixing, personal_data, simhash, toxicity
 from salesmart.session import state_root
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject. Null and empty texts are kept."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    return toxicity.score_documents(docs, labels, into="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = _free_name(docs)
+    return toxicity.score_documents(docs, labels, into=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id.
+    """One document of each near-duplicate group, the first in the table.
 
-    Documents without doc_id are kept, as nothing tells them apart; of rows that repeat a
-    doc_id one is kept."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
-    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    Texts decide, not ids: rows that repeat an id stay if their texts differ, and copies go
+    whatever their ids. All null and blank texts are copies of each other."""
+    state_root(spark)
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")).checkpoint()
+    groups = simhash.near_duplicates(rows.select(F.col("place").alias("doc_id"), "row.text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("place"))
+    return rows.join(first, "place", "left_semi").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
-    return personal_data.with_spans(docs, "_spans", redact=True).drop("_spans").withColumn("n_chars", F.char_length("text").cast("long"))
+    """All documents, with personal data in their texts replaced by its kind. Null texts stay null."""
+    spans = _free_name(docs)
+    return personal_data.with_spans(docs, spans, redact=True).drop(spans).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents repeated so that all sources weigh the same, in shuffled order."""
+    """Documents repeated so that all sources weigh the same, in shuffled order.
+
+    Null is a source of its own. How often a document is repeated is drawn, so some go."""
     return mixing.mix_sources(docs).drop("copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of every document, in its place in the mixture."""
+    """The token ids of every document, in its place in the mixture. A null text has none."""
     tokens = byte_pairs.encode_texts(docs.select("doc_id", "source", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return tokens.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
