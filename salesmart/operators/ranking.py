@@ -42,3 +42,23 @@ def count_below(df: DataFrame, measure: str, out: str = "below", ranges: int = 6
     return local.join(F.broadcast(offsets), F.col("_range") == F.col("_o_range"), "inner").select(
         F.col("_v").alias(measure), "rows", (F.col("_offset") + F.col("_local")).alias(out)
     )
+
+
+def with_totals_before(df: DataFrame, measure: str, tie: str, ranges: int = 64) -> DataFrame:
+    """Adds each row's place when ordered by ``measure``, greatest first, and then by ``tie``:
+    ``rows_before`` and ``sum_before`` (of the measure) over the rows ahead of it.
+
+    Rows are dealt into ranges of the measure, ordered inside each, and shifted by the totals of
+    the ranges ahead. Missing measures aren't allowed.
+    """
+    value = F.col(measure).cast("double")
+    bounds = df.select(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 1000)).scalar()
+    ranged = df.withColumn("_range", -F.array_position(F.sort_array(F.array_union(bounds, F.array(value))), value))
+    ahead = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(F.col("_range").alias("_r")).agg(F.count(F.lit(1)).alias("_n"), F.sum(measure).alias("_s")).select(
+        "_r", *(F.coalesce(F.sum(c).over(ahead), F.lit(0)).alias(c) for c in ("_n", "_s")))
+    inside = Window.partitionBy("_range").orderBy(F.col(measure).desc(), tie).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns({"_before": F.count(F.lit(1)).over(inside), "_sum": F.coalesce(F.sum(measure).over(inside), F.lit(0))})
+    return local.join(F.broadcast(totals), F.col("_range") == F.col("_r")).withColumns(
+        {"rows_before": F.col("_before") + F.col("_n"), "sum_before": F.col("_sum") + F.col("_s")}
+    ).drop("_range", "_r", "_n", "_s", "_before", "_sum")

@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import month_start, strip_legacy
-from salesmart.operators.ranking import count_below
-from salesmart.plans.prepare import PREPARED_INVOICES_CTE, RETURN_STOCK_PIVOT_CTE, goods_lines, prepare_invoices, return_stock_pivot
+from salesmart.operators.ranking import count_below, with_totals_before
+from salesmart.plans.prepare import (
+    PREPARED_INVOICES_CTE,
+    RETURN_STOCK_PIVOT_CTE,
+    countable_returns,
+    goods_lines,
+    kept_returns,
+    prepare_invoices,
+    return_stock_pivot,
+)
 from salesmart.plans.sales import (
     NET_INVOICED_ROWS_CTE,
     SALES_ORDER_ROWS_CTE,
@@ -26,6 +34,7 @@ from salesmart.plans.sales import (
 )
 from salesmart.plans.sellout import NET_SELLOUT_SQL, net_sellout_rows
 from salesmart.schemas import REPORT_MONEY, SUMMED_MONEY
+from salesmart.session import state_root
 from salesmart.sources.tables import Tables
 
 def _zero() -> Column:
@@ -164,13 +173,21 @@ def rep_productivity_week(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) ->
     )
 
 
+def latest_report_date(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Column:
+    """The latest date of the net-invoiced report, found without its lookups."""
+    sold = prepare_invoices(t, cfg).select(F.col("invoice_date").alias("_date"))
+    returned = countable_returns(kept_returns(t, cfg)).select(F.col("return_date").alias("_date"))
+    dates = sold.union(returned).distinct()
+    return dates.join(t.calendar, F.col("_date") == F.col("date"), "left_semi").select(F.max("_date")).scalar()
+
+
 def month_to_date_vs_prior(
     t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """Month-to-date net value per branch against the same days of the previous month
     (the prior window ends on the same day number, capped at that month's last day)."""
     rows = net_invoiced_groups(t, cfg)
-    as_of_col = F.lit(as_of) if as_of else rows.select(F.max("date")).scalar()
+    as_of_col = F.lit(as_of) if as_of else latest_report_date(t, cfg)
     cur_start = F.trunc(as_of_col, "month")
     prior_start = F.add_months(cur_start, -1)
     prior_end = F.least(F.date_add(prior_start, F.dayofmonth(as_of_col) - 1), F.last_day(prior_start))
@@ -268,23 +285,22 @@ def abc_product_classes(
     """Pareto class of each product with a positive net value, by the share of the total
     held by the products ranked before it.
 
-    The ranking window runs over one aggregated row per product (bounded by the product
-    catalog), not over report rows.
+    Products are ranked in ranges of their value, so that no task orders the whole catalog.
     """
+    state_root(t.spark)
     sums = (
         net_invoiced_groups(t, cfg)
         .where(F.col("product_code").isNotNull())
         .groupBy("product_code")
         .agg(_money_sum("net_value").alias("net_value"))
         .where(F.col("net_value") > 0)
+        .checkpoint()
     )
-    order = Window.orderBy(F.col("net_value").desc(), F.col("product_code").asc())
-    before = F.coalesce(F.sum("net_value").over(order.rowsBetween(Window.unboundedPreceding, -1)), _zero())
-    total = F.sum("net_value").over(Window.partitionBy())
-    ranked = sums.select(
+    total = sums.select(F.sum("net_value")).scalar()
+    ranked = with_totals_before(sums, "net_value", "product_code").select(
         "product_code", "net_value",
-        F.row_number().over(order).cast("int").alias("rank"),
-        (before.cast("double") / total.cast("double")).alias("share_before"),
+        (F.col("rows_before") + 1).cast("int").alias("rank"),
+        (F.col("sum_before").cast("double") / total.cast("double")).alias("share_before"),
     )
     return ranked.withColumn(
         "class",
@@ -367,8 +383,10 @@ def basket_pair_counts(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, min_su
 
 def frequent_product_sets(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, min_share: float = 0.01) -> DataFrame:
     """All sets of one to three products found together on at least ``min_share`` of the
-    invoices (level-wise: a set is counted only when all its subsets are frequent)."""
-    items = baskets(t, cfg)
+    invoices (level-wise: a set is counted only when all its subsets are frequent). The
+    baskets are written once, as every level reads them."""
+    state_root(t.spark)
+    items = baskets(t, cfg).checkpoint()
     n = items.select(F.count_distinct("invoice_no")).scalar()
     min_count = n * F.lit(min_share)
     singles = _frequent_items(items, min_count)

@@ -21,6 +21,7 @@ from salesmart.plans.sales import net_invoiced_groups
 from salesmart.session import state_root
 from salesmart.sources.tables import Tables
 
+HALF_LIFE = 16.0  # weeks after which a week counts half in the trend
 _EPOCH = date(1970, 1, 5)  # a Monday: week numbers count whole weeks from it
 
 
@@ -66,25 +67,23 @@ def _same_series() -> Column:
     return F.col("product_code").eqNullSafe(F.col("_m_code")) & F.col("branch").eqNullSafe(F.col("_m_branch"))
 
 
-def fit_trend(history: DataFrame, window_weeks: int = 12) -> DataFrame:
-    """Per series, a least-squares line over its last ``window_weeks`` weeks.
+def fit_trend(history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
+    """Per series, a least-squares line over all its weeks, of which older ones weigh less.
 
-    The fit needs only five sums per series (n, sum x, sum y, sum xy, sum x^2), so it is one
-    aggregation with partial sums before the shuffle. The line is anchored on the mean of
-    the window; a series with one week gets a flat line.
+    A week's weight halves every ``half_life`` weeks. The fit needs only five weighted sums per
+    series, so it is one aggregation with partial sums before the shuffle. A series with one
+    week gets a flat line.
     """
-    recent = history.join(_series_max(history, "_last_week"), _same_series(), "inner").where(
-        F.col("week_no") > F.col("_last_week") - window_weeks
-    ).select("product_code", "branch", "week_no", "volume", "_last_week")
-    x = (F.col("week_no") - F.col("_last_week")).cast("double")
-    sums = recent.groupBy("product_code", "branch").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum(x).alias("sx"), F.sum("volume").alias("sy"),
-        F.sum(x * F.col("volume")).alias("sxy"), F.sum(x * x).alias("sxx"),
+    aged = history.join(_series_max(history, "_last_week"), _same_series(), "inner")
+    x, y = (F.col("week_no") - F.col("_last_week")).cast("double"), F.col("volume")
+    weight = F.pow(F.lit(2.0), x / half_life)
+    sums = aged.groupBy("product_code", "branch").agg(
+        F.sum(weight).alias("n"), F.sum(weight * x).alias("sx"), F.sum(weight * y).alias("sy"),
+        F.sum(weight * x * y).alias("sxy"), F.sum(weight * x * x).alias("sxx"),
         F.max("_last_week").alias("last_week"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom == 0, F.lit(0.0)).otherwise((F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
+    spread = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(spread < 1e-9, F.lit(0.0)).otherwise((F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread)
     return sums.select(
         "product_code", "branch", "last_week", slope.alias("slope"),
         ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept"),
@@ -103,15 +102,15 @@ def forecast_from(fits: DataFrame, horizon: int) -> DataFrame:
 
 
 def product_demand_forecast(
-    t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, horizon: int = 4, window_weeks: int = 12
+    t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, horizon: int = 4, half_life: float = HALF_LIFE
 ) -> DataFrame:
     """Forecast case volume per product and branch for the next ``horizon`` weeks from the
-    net-invoiced history: a local linear trend over the last ``window_weeks`` weeks."""
-    return forecast_from(fit_trend(weekly_volume(t, cfg), window_weeks), horizon)
+    net-invoiced history: a linear trend over all weeks, in which recent ones weigh most."""
+    return forecast_from(fit_trend(weekly_volume(t, cfg), half_life), horizon)
 
 
 def forecast_backtest(
-    t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, horizon: int = 4, window_weeks: int = 12
+    t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, horizon: int = 4, half_life: float = HALF_LIFE
 ) -> DataFrame:
     """Held-out accuracy: fit on all weeks but the last ``horizon`` of each series, forecast
     those weeks, and compare. One row: series, weeks, mean absolute error, weighted absolute
@@ -122,7 +121,7 @@ def forecast_backtest(
     )
     train = tagged.where(F.col("week_no") <= F.col("_end") - horizon).drop("_end")
     test = tagged.where(F.col("week_no") > F.col("_end") - horizon).drop("_end")
-    pred = forecast_from(fit_trend(train, window_weeks), horizon).select(
+    pred = forecast_from(fit_trend(train, half_life), horizon).select(
         F.col("product_code").alias("_m_code"), F.col("branch").alias("_m_branch"),
         F.col("week_start").alias("_p_week"), "forecast_volume",
     )

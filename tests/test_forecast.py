@@ -18,16 +18,16 @@ def test_trend_fit_matches_least_squares(spark):
     rows = [("P1", "B1", w, 2.0 * w + 3.0) for w in range(10, 30)]
     noisy = [("P2", None, w, float(v)) for w, v in zip(range(5, 25), rng.normal(50, 10, 20))]
     df = spark.createDataFrame(rows + noisy, "product_code string, branch string, week_no int, volume double")
-    fits = {r["product_code"]: r for r in forecast.fit_trend(df, window_weeks=12).collect()}
+    fits = {r["product_code"]: r for r in forecast.fit_trend(df, half_life=5).collect()}
     for code, series in (("P1", rows), ("P2", noisy)):
         last = max(w for _, _, w, _ in series)
-        xs = np.array([w - last for _, _, w, _ in series if w > last - 12], dtype=float)
-        ys = np.array([v for _, _, w, v in series if w > last - 12])
-        slope, intercept = np.polyfit(xs, ys, 1)
+        xs = np.array([w - last for _, _, w, _ in series], dtype=float)
+        ys = np.array([v for _, _, _, v in series])
+        slope, intercept = np.polyfit(xs, ys, 1, w=np.sqrt(2 ** (xs / 5)))
         assert abs(fits[code]["slope"] - slope) < 1e-9
         assert abs(fits[code]["intercept"] - intercept) < 1e-9
     out = forecast.forecast_from(forecast.fit_trend(df.where("product_code = 'P1'")), 2).collect()
-    assert sorted(r["forecast_volume"] for r in out) == [2.0 * 30 + 3.0, 2.0 * 31 + 3.0]
+    assert np.allclose(sorted(r["forecast_volume"] for r in out), [2.0 * 30 + 3.0, 2.0 * 31 + 3.0])
 
 
 def test_weekly_volume_fills_empty_weeks(spark):

@@ -1,12 +1,13 @@
 """Building blocks against brute force on small rows built by the tests."""
 
+import random
 from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import parse_dotted, route_fields, stock_condition
-from salesmart.operators.ranking import count_below
+from salesmart.operators.ranking import count_below, with_totals_before
 from salesmart.operators.relational import keep_first
 from salesmart.plans.pricing import named_price_reference
 
@@ -22,6 +23,19 @@ def test_count_below_matches_brute_force(spark):
     assert got == expected
 
 
+def test_totals_before_match_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(f"p{i:03}", Decimal(rng.choice([5, 5, rng.randint(1, 9999)]))) for i in range(700)]
+    df = spark.createDataFrame(rows, "code string, m decimal(18,4)").repartition(5)
+    for ranges in (2, 64):
+        got = {r["code"]: (r["rows_before"], r["sum_before"]) for r in with_totals_before(df, "m", "code", ranges).collect()}
+        expected, total = {}, Decimal(0)
+        for place, (code, value) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0]))):
+            expected[code] = (place, total)
+            total += value
+        assert got == expected
+
+
 def test_keep_first_takes_first_in_order_with_nulls_last(spark):
     rows = [("a", None, 1, "x"), ("a", 3, 2, "y"), ("a", 3, 1, "z"), ("b", None, 5, "w"), ("b", None, 4, "v")]
     df = spark.createDataFrame(rows, "k string, d int, r int, v string")
