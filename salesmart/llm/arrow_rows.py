@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -37,14 +37,17 @@ def with_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBa
 
 class RecentCache:
     """A cache of two generations: at ``limit`` entries the older one is let go, so memory
-    stays bounded while frequent keys survive."""
+    stays bounded while frequent keys survive. Keys of more than LONGEST characters are worked
+    out each time: they seldom come again, and would let the cache grow with the texts."""
+
+    LONGEST = 40
 
     def __init__(self, make: Callable, limit: int):
         self._make, self._limit = make, limit
         self.recent: dict = {}
         self._old: dict = {}
 
-    def all(self, keys: list[Hashable]) -> list:
+    def all(self, keys: list[str | tuple]) -> list:
         found = list(map(self.recent.get, keys))
         if None in found:
             for i, value in enumerate(found):
@@ -52,9 +55,11 @@ class RecentCache:
                     found[i] = self.one(keys[i])
         return found
 
-    def one(self, key: Hashable):
+    def one(self, key: str | tuple):
         value = self.recent.get(key)
         if value is None:
+            if len(key) > self.LONGEST:
+                return self._make(key)
             value = self._old.get(key)
             if value is None:
                 value = self._make(key)

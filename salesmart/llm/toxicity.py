@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.arrow_rows import values, with_columns
+from salesmart.session import state_root
 
 TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 4_000  # labelled texts that the model learns from, at most
 TERMS = 64
@@ -42,29 +43,43 @@ def _signs(words: list[str]) -> set[str]:
     return found
 
 
-def mine_terms(texts: list[list[str]], toxic: np.ndarray) -> list[str]:
-    """Signs that tell toxic texts from clean ones, best first.
+def _odds(held, clean_held, toxic, clean, log=log, sqrt=sqrt):
+    """The lower end of a sign's log odds ratio, from the toxic and the clean texts that hold it
+    and the number of each; works on numbers and, with Spark's functions, on columns."""
+    a, b = held + 0.5, clean_held + 0.5
+    return log(a / (toxic - a + 1)) - log(b / (clean - b + 1)) - 2 * sqrt(1 / a + 1 / b)
+
+
+def telling_signs(sample: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """(sign, holders, clean_held): the signs that tell toxic texts from clean ones, the toxic
+    texts that hold each, by number, and how many clean texts do.
+
+    ``sample`` has (number, text, toxic), of which ``toxic`` and ``clean`` texts."""
+    def found(batches):
+        for batch in batches:
+            numbers, labels = batch.column("number").to_pylist(), batch.column("toxic").to_pylist()
+            for number, label, text in zip(numbers, labels, values(batch.column("text")), strict=True):
+                signs = sorted(_signs(sorted(set(WORD.findall(text.lower())))))
+                holder = pa.array([number if label == 1 else None] * len(signs), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(signs, pa.string()), holder], names=["sign", "holder"])
+
+    held = (sample.mapInArrow(found, "sign string, holder long").groupBy("sign")
+            .agg(F.collect_list("holder").alias("holders"), F.count_if(F.col("holder").isNull()).alias("clean_held")))
+    return held.where(F.size("holders") >= 3).where(
+        _odds(F.size("holders"), F.col("clean_held"), toxic, clean, F.log, F.sqrt) >= 1)
+
+
+def choose_terms(holders: dict[str, set[int]], clean_in: dict[str, int], toxic: int, clean: int) -> list[str]:
+    """The signs that voters look for, best first.
 
     Each is chosen by the lower end of its log odds ratio, so that chance finds in long
     texts don't get in, among the toxic texts that fewer than EXPLAINED terms before it
     account for. Of signs that begin alike only the best is kept.
     """
-    clean_in: Counter = Counter()
-    holders: dict[str, set[int]] = {}
-    for i in np.flatnonzero(toxic).tolist():
-        for sign in _signs(texts[i]):
-            holders.setdefault(sign, set()).add(i)
-    holders = {s: h for s, h in holders.items() if len(h) >= 3}
-    for i in np.flatnonzero(~toxic).tolist():
-        clean_in.update(_signs(texts[i]) & holders.keys())
-    clean = int((~toxic).sum())
-
     def odds(sign: str, left: int) -> float:
-        a, b = len(holders[sign]) + 0.5, clean_in[sign] + 0.5
-        return log(a / (left - a + 1)) - log(b / (clean - b + 1)) - 2 * sqrt(1 / a + 1 / b)
+        return _odds(len(holders[sign]), clean_in[sign], left, clean)
 
-    times, left = Counter(), int(toxic.sum())
-    holders = {s: h for s, h in holders.items() if odds(s, left) >= 1}
+    times, left = Counter(), toxic
     terms: list[str] = []
     while holders and len(terms) < TERMS:
         best = max(holders, key=lambda s: (round(odds(s, left), 6), len(s), s))
@@ -151,23 +166,36 @@ def _features(counts: np.ndarray) -> np.ndarray:
     return np.hstack([counts > 0, counts > 1, np.log1p(counts.sum(-1, keepdims=True))]).astype(float)
 
 
+def _votes(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The voters' counts for every text of the sample, and whether it is labelled toxic."""
+    def count(batches):
+        voters = Voters(terms)
+        for batch in batches:
+            counts = [voters(t).tolist() for t in values(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("number"), batch.column("toxic"), pa.array(counts, pa.list_(pa.float64()))], names=["number", "toxic", "counts"])
+
+    rows = sorted(sample.mapInArrow(count, "number long, toxic int, counts array<double>").collect())
+    return np.array([r["counts"] for r in rows]), np.array([r["toxic"] == 1 for r in rows])
+
+
 def fit(labelled: DataFrame) -> ToxicityModel:
     """Learns from rows of (doc_id, text, toxic), a bounded sample of each label.
 
-    The sample takes the rows with the smallest hash of doc_id. Rows with a null in one of
-    the three columns are not used. Without toxic or without clean rows the model has no
-    terms, and scores every text by the share of toxic rows (0 if there are none at all).
+    The texts stay on the executors; the driver gets signs, counts and votes. Rows with a null
+    in one of the three columns are not used. Without toxic or without clean rows the model has
+    no terms, and scores every text by the share of toxic rows (0 if there are none at all).
     """
+    state_root(labelled.sparkSession)
     known = labelled.where("doc_id is not null and text is not null and toxic is not null")
-    rows = known.select("text", "toxic").toPandas()
-    toxic = rows["toxic"].to_numpy(dtype=int) == 1
-    if toxic.all() or not toxic.any():
-        return ToxicityModel((), (*[0.0] * (2 * len(PATTERNS) + 1), 30.0 if toxic.any() else -30.0))
-    texts = [sorted(set(WORD.findall(t.lower()))) for t in rows["text"]]
-    terms = mine_terms(texts, toxic)
-    voters = Voters(terms)
-    counts = np.array([voters(t) for t in rows["text"]])
-    return ToxicityModel(tuple(terms), tuple(fit_linear(_features(counts), posterior_labels(counts, toxic))))
+    sample = known.select(F.monotonically_increasing_id().alias("number"), "text", F.col("toxic").cast("int")).checkpoint()
+    toxic, clean = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
+    if not toxic or not clean:
+        return ToxicityModel((), (*[0.0] * (2 * len(PATTERNS) + 1), 30.0 if toxic else -30.0))
+    signs = telling_signs(sample, toxic, clean).collect()
+    terms = choose_terms({r["sign"]: set(r["holders"]) for r in signs}, {r["sign"]: r["clean_held"] for r in signs}, toxic, clean)
+    counts, given = _votes(sample, terms)
+    return ToxicityModel(tuple(terms), tuple(fit_linear(_features(counts), posterior_labels(counts, given))))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from salesmart.llm import byte_pairs, token_files
+from salesmart.llm.arrow_rows import RecentCache
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 # Made up: control strings, several scripts, long runs, odd white space.
@@ -56,3 +57,13 @@ def test_token_files_with_repeated_and_null_ids(spark, scratch_dir):
     rows = token_files.read_token_files(spark, f"{scratch_dir}/token_files_ties").orderBy("start").collect()
     assert [r["doc_id"] for r in rows] == [None, 1, 1, 1]
     assert [r["start"] for r in rows] == [0, *np.cumsum([r["n_tokens"] for r in rows])[:-1].tolist()]
+
+
+def test_cache_forgets_long_and_old_keys():
+    made = []
+    cache = RecentCache(lambda key: made.append(key) or key.upper(), 2)
+    long = "x" * (RecentCache.LONGEST + 1)
+    assert cache.all(["a", long, "a", long]) == ["A", long.upper()] * 2
+    assert made == ["a", long, long]
+    cache.all(["b", "c", "d", "e", "a"])
+    assert made[3:] == ["b", "c", "d", "e", "a"]
