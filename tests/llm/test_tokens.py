@@ -65,5 +65,6 @@ def test_cache_forgets_long_and_old_keys():
     long = "x" * (RecentCache.LONGEST + 1)
     assert cache.all(["a", long, "a", long]) == ["A", long.upper()] * 2
     assert made == ["a", long, long]
-    cache.all(["b", "c", "d", "e", "a"])
+    cache.all(["b", "c", "d", "e"])
+    cache.all(["a", "e"])
     assert made[3:] == ["b", "c", "d", "e", "a"]
