@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SMALL_LINKS = 100_000  # up to so many links, a round's joins may broadcast
+
 
 def component_ids(links: DataFrame) -> DataFrame:
     """(node, root): the smallest node of its component for every node of ``links(a, b)``.
@@ -18,11 +20,13 @@ def component_ids(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     size = _measure(links)
     while size[0]:
+        # The planned size of links may be far off, their number is known.
+        side = (lambda df: df) if size[0] <= SMALL_LINKS else (lambda df: df.hint("merge"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        links = both.where("b > a").join(side(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        shorter = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        shorter = links.join(side(least), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = shorter.unionByName(least.withColumnRenamed("m", "b")).where("a <> b").distinct().checkpoint()
         before, size = size, _measure(links)
         if size == before:

@@ -61,6 +61,14 @@ def test_duplicate_accounts_equal_all_pairs(spark):
     assert spark.range(1).select(accounts.comparable_name(categories.F.lit(" A \t b\n"))).first()[0] == "a b"
 
 
+def test_near_names_are_linked_without_a_join(spark):
+    names = [("R1", "ana", "A"), ("R1", "anna", "B"), ("R1", "anne", "C"), ("R1", "nna", "D"), ("R2", "ana", "E"), ("R2", "x", "F"), ("R2", "y", "G")]
+    links = accounts.near_names(spark.createDataFrame(names, "rep string, name string, node string"), "rep", "name", "node")
+    assert {frozenset(r) for r in links.collect()} == {frozenset(p) for p in ("AB", "AD", "BC", "BD", "FG")}
+    # The list of shortened names is far longer than the names, so a join could broadcast too much.
+    assert "Join" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_snapshot_changes_pair_repeated_rows(spark):
     columns = "product_code string, description string, category string, brand string"
     before = [("A", "a", "x", None), ("A", "a", "x", None), ("A", "a", "new", "b"), ("B", None, "", None), (None, "n", "x", None), ("D", "d", "x", None)]
