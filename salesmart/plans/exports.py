@@ -68,16 +68,21 @@ def file_contents(spark: SparkSession, path: str, report: str) -> DataFrame:
     return counts.select(F.inline(F.array(*counts.columns)))
 
 
-def publish_sales_reports(t: Tables, report_date: date, export_root: str, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def publish_sales_reports(
+    t: Tables, report_date: date, export_root: str, cfg: ReportSettings = DEFAULT_SETTINGS, compression: str = "gzip"
+) -> DataFrame:
     """Write the three sales reports as comma-separated files under their printed headers.
 
     The report date's earlier files are replaced. Text comes back from the files exactly as it
-    went in. Returns the files' contents as read back, one row per report and column.
+    went in. The files are packed with gzip (``.csv.gz``), as the lines repeat most of their text;
+    ``compression="none"`` leaves them plain. Returns the files' contents as read back, one row
+    per report and column.
     """
+    packing = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
     contents = []
     for name, build in (("net_invoiced", sales.net_invoiced), ("served_invoice", sales.served_invoice), ("sales_orders", sales.sales_orders)):
         report = build(t, cfg)
         headers = dict(zip(report.columns, REPORT_HEADERS[name], strict=True))
-        path = write_partition(report, f"{export_root}/{name}", "report_date", report_date, "csv", headers)
+        path = write_partition(report, f"{export_root}/{name}", "report_date", report_date, "csv", headers, packing)
         contents.append(file_contents(t.spark, path, name))
     return reduce(DataFrame.unionByName, contents)

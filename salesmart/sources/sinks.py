@@ -21,18 +21,19 @@ def partition_path(table_path: str, key: str, value) -> str:
 
 
 def write_partition(
-    df: DataFrame, table_path: str, key: str, value, fmt: str = "parquet", headers: Mapping[str, str] | None = None
+    df: DataFrame, table_path: str, key: str, value, fmt: str = "parquet", headers: Mapping[str, str] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> str:
     """Replace the ``key=value`` partition of a table with the rows of ``df``.
 
     The new files are written aside and take the old ones' place when all are complete, so a
     run stopped on its way leaves the earlier report readable. Other partitions keep their
     output, and an empty result still clears the earlier rows. ``headers`` (column: header)
-    selects and names the written columns.
+    selects and names the written columns; ``options`` are further ones of the writer.
     """
     if headers:
         df = df.select(*[F.col(f"`{c}`").alias(h) for c, h in headers.items()])
-    path, options = partition_path(table_path, key, value), WRITE_OPTIONS if fmt == "csv" else {}
+    path, options = partition_path(table_path, key, value), {**(WRITE_OPTIONS if fmt == "csv" else {}), **(options or {})}
     counted = Observation()
     keyed = df.observe(counted, F.count(F.lit(1)).alias("rows")).withColumn(key, F.lit(value))
     (

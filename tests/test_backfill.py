@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,17 @@ def test_text_comes_back_from_csv_unchanged(spark, scratch_dir):
     path = f"{scratch_dir}/csv-{uuid.uuid4().hex}"
     spark.createDataFrame(rows, "n int, a string, b string").write.options(**WRITE_OPTIONS).csv(path)
     assert sorted((int(r["n"]), r["a"], r["b"]) for r in read_csv(spark, path).collect()) == rows
+
+
+def test_published_files_are_packed_unless_told_otherwise(spark, scratch_dir):
+    t = open_tables(spark, str(data_dir() / "sf0.001"))
+    found = {}
+    for compression in ("gzip", "none"):
+        out = f"{scratch_dir}/packed-{uuid.uuid4().hex}"
+        contents = exports.publish_sales_reports(t, LAST, out, compression=compression)
+        files = [f for name in ("net_invoiced", "served_invoice", "sales_orders") for f in Path(out, name).rglob("part-*")]
+        assert {f.name.endswith(".csv.gz") for f in files} == {compression == "gzip"}
+        rows = {(r["report"], r["position"]): (r["header"], r["filled"], r["total"] and round(r["total"], 4)) for r in contents.collect()}
+        found[compression] = sum(f.stat().st_size for f in files), rows
+    assert found["gzip"][1] == found["none"][1]
+    assert 3 * found["gzip"][0] < found["none"][0]
