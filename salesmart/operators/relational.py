@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import col_
@@ -25,6 +25,22 @@ def exclude_keys(df: DataFrame, key: Column, keys: DataFrame, keys_col: str) ->
     return df.join(listed, key == F.col("_listed_key"), "left_anti")
 
 
+def lookup_in_order(df: DataFrame, lookup: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``df`` left-joined to every ``lookup`` row of equal ``key`` and dealt out by ``order``.
+
+    ``order`` contains ``key``; missing keys match each other. Rows go to their place in the order
+    before they are joined, so a sort by ``order`` that follows needn't move them again. The lookup
+    rows travel once per place, not once per row of ``df``.
+    """
+    fields = [F.col(f"`{c}`") for c in lookup.columns if c != key]
+    found = lookup.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct(*fields)).alias("_found"))
+    places = df.select(*order).distinct().join(found, F.col(key).eqNullSafe(F.col("_key")), "inner").drop("_key")
+    stacked = df.withColumn("_row", F.lit(True)).unionByName(places, allowMissingColumns=True)
+    placed = stacked.repartitionByRange(*[F.col(c).asc_nulls_last() for c in order])
+    shared = F.first("_found", ignorenulls=True).over(Window.partitionBy(*order))
+    return placed.withColumn("_found", shared).where("_row").select(*df.columns, F.inline_outer("_found"))
+
+
 def conditional_sums(
     df: DataFrame,
     keys: Sequence[str],

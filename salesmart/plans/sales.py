@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_SETTINGS, ReportSettings
 from salesmart.functions.expressions import case_volume, strip_legacy
+from salesmart.operators.relational import lookup_in_order
 from salesmart.plans.prepare import (
     PREPARED_INVOICES_CTE,
     PREPARED_ORDERS_CTE,
@@ -41,6 +42,7 @@ _CUSTOMER_FIELDS = {
     "province": "province",
     "rtm_model": "rtm_model",
 }
+_REPORT_ORDER = ("date", "customer_code")
 
 
 def case_prices(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -52,25 +54,27 @@ def case_prices(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
 
 
 def enrich_sales(
-    facts: DataFrame, t: Tables, value_col: str, cfg: ReportSettings = DEFAULT_SETTINGS
+    facts: DataFrame, t: Tables, value_col: str, cfg: ReportSettings = DEFAULT_SETTINGS, in_order: bool = False
 ) -> DataFrame:
     """Enrich fact rows (date, customer_code, product_code, description, measures).
 
     The calendar join comes first because it is the only filter; the result is the same
-    as joining it after the outer joins.
+    as joining it after the outer joins. ``in_order`` deals the facts out by date and customer
+    while they are narrow, for reports that are sorted so.
     """
     calendar = t.calendar.select(F.col("date").alias("_cal_date"), "week")
-    customers = t.customers.select(
-        F.col("customer_code").alias("_cust_code"),
-        *[F.col(src).alias(dst) for src, dst in _CUSTOMER_FIELDS.items()],
-    )
+    customers = t.customers.select("customer_code", *[F.col(src).alias(dst) for src, dst in _CUSTOMER_FIELDS.items()])
     categories = t.categories.select(F.col("product_code").alias("_cat_code"), "category")
     supervisors = t.supervisors.select(F.col("rep_id").alias("_sup_rep"), "supervisor")
     prices = case_prices(t, cfg).select(F.col("product_code").alias("_price_code"), "case_price")
+    rows = facts.join(calendar, F.col("date") == F.col("_cal_date"), "inner").drop("_cal_date")
+    if in_order:
+        rows = lookup_in_order(rows, customers, "customer_code", _REPORT_ORDER)
+    else:
+        customers = customers.withColumnRenamed("customer_code", "_cust_code")
+        rows = rows.join(customers, F.col("customer_code").eqNullSafe(F.col("_cust_code")), "left")
     rows = (
-        facts.join(calendar, F.col("date") == F.col("_cal_date"), "inner")
-        .join(customers, F.col("customer_code").eqNullSafe(F.col("_cust_code")), "left")
-        .join(categories, F.col("product_code").eqNullSafe(F.col("_cat_code")), "left")
+        rows.join(categories, F.col("product_code").eqNullSafe(F.col("_cat_code")), "left")
         .join(supervisors, F.col("employee_code").eqNullSafe(F.col("_sup_rep")), "left")
     )
     stripped = strip_legacy("product_code", cfg.legacy_marker)
@@ -85,16 +89,18 @@ def enrich_sales(
 
 
 def _sorted(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("date").asc_nulls_last(), F.col("customer_code").asc_nulls_last())
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in _REPORT_ORDER])
 
 
-def served_invoice_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
+def served_invoice_rows(
+    t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
     """Served-invoice report rows, unsorted; ``extra`` keeps further columns of the export."""
     facts = prepare_invoices(t, cfg, extra).select(
         F.col("invoice_date").alias("date"), "customer_code", "product_code", "description",
         F.col("amount").cast(REPORT_MONEY).alias("value"), *extra,
     )
-    return _served_layout(enrich_sales(facts, t, "value", cfg), extra)
+    return _served_layout(enrich_sales(facts, t, "value", cfg, in_order), extra)
 
 
 def _served_layout(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
@@ -108,23 +114,27 @@ def _served_layout(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
 
 def served_invoice(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Served-invoice report: prepared invoice lines, enriched, ordered by date and customer."""
-    return _sorted(served_invoice_rows(t, cfg))
+    return _sorted(served_invoice_rows(t, cfg, in_order=True))
 
 
-def sales_order_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
+def sales_order_rows(
+    t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
     """Sales-order report rows, unsorted; ``extra`` keeps further columns of the export."""
     facts = prepare_orders(t, cfg, extra).select(
         F.col("order_date").alias("date"), "customer_code", "product_code", "description", "value", *extra
     )
-    return _served_layout(enrich_sales(facts, t, "value", cfg), extra)
+    return _served_layout(enrich_sales(facts, t, "value", cfg, in_order), extra)
 
 
 def sales_orders(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Sales-order report: invoiced order lines with VAT, net of corrected invoices."""
-    return _sorted(sales_order_rows(t, cfg))
+    return _sorted(sales_order_rows(t, cfg, in_order=True))
 
 
-def net_invoiced_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = ()) -> DataFrame:
+def net_invoiced_rows(
+    t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
     """Net-invoiced report rows, unsorted.
 
     Invoice lines and return groups are stacked as separate rows before one shared
@@ -145,7 +155,7 @@ def net_invoiced_rows(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS, extra:
         "net_value",
         (F.col("served") - F.col("good_returns") - F.col("bad_returns")).cast(REPORT_MONEY),
     )
-    rows = enrich_sales(facts, t, "net_value", cfg)
+    rows = enrich_sales(facts, t, "net_value", cfg, in_order)
     return rows.select(
         "rd_name", "date", "week", "branch", "employee_code", "employee_name", "channel",
         "customer_code", F.col("m_customer_name").alias("customer_name"), "category",
@@ -213,7 +223,7 @@ def sales_order_groups(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> Dat
 
 def net_invoiced(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Net-invoiced report: served lines and return groups, enriched, by date and customer."""
-    return _sorted(net_invoiced_rows(t, cfg))
+    return _sorted(net_invoiced_rows(t, cfg, in_order=True))
 
 
 def unique_price_net_invoiced(t: Tables, cfg: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from salesmart.sources.csv_files import WRITE_OPTIONS
 
+# Reports repeat most of their text, which zstd packs tighter than Spark's default for Parquet.
+FORMAT_OPTIONS = {"csv": WRITE_OPTIONS, "parquet": {"compression": "zstd"}}
+
 
 def partition_path(table_path: str, key: str, value) -> str:
     return f"{table_path.rstrip('/')}/{key}={value}"
@@ -33,7 +36,7 @@ def write_partition(
     """
     if headers:
         df = df.select(*[F.col(f"`{c}`").alias(h) for c, h in headers.items()])
-    path, options = partition_path(table_path, key, value), {**(WRITE_OPTIONS if fmt == "csv" else {}), **(options or {})}
+    path, options = partition_path(table_path, key, value), {**FORMAT_OPTIONS.get(fmt, {}), **(options or {})}
     counted = Observation()
     keyed = df.observe(counted, F.count(F.lit(1)).alias("rows")).withColumn(key, F.lit(value))
     (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import parse_dotted, route_fields, stock_condition
 from salesmart.operators.ranking import count_below, with_totals_before
-from salesmart.operators.relational import keep_first
+from salesmart.operators.relational import keep_first, lookup_in_order
 from salesmart.plans.pricing import named_price_reference
 
 
@@ -74,3 +74,18 @@ def test_price_reference_accepts_other_headers(spark):
 def test_short_dates(spark):
     df = spark.createDataFrame([("3.5.26",), ("12.31.25",), ("x",)], "d string").select(parse_dotted("d").cast("string"))
     assert [r[0] for r in df.collect()] == ["2026-03-05", "2025-12-31", None]
+
+
+def test_lookup_in_order_finds_every_match_and_spares_the_sort(spark):
+    rows = spark.createDataFrame([(2, "a", 1), (1, "b", 2), (1, None, 3), (1, "a", 4), (1, "a", 4), (None, "c", 5)], "day int, code string, n int")
+    names = spark.createDataFrame([("a", "A1"), ("a", "A2"), ("b", None), (None, "none"), ("d", "D")], "code string, name string")
+    order = [F.col(c).asc_nulls_last() for c in ("day", "code")]
+    found = lookup_in_order(rows, names, "code", ("day", "code")).orderBy(*order)
+    assert found._jdf.queryExecution().executedPlan().toString().count("rangepartitioning") == 1
+    expected = [
+        (1, "a", 4, "A1"), (1, "a", 4, "A1"), (1, "a", 4, "A2"), (1, "a", 4, "A2"), (1, "b", 2, None), (1, None, 3, "none"),
+        (2, "a", 1, "A1"), (2, "a", 1, "A2"), (None, "c", 5, None),
+    ]
+    got = [tuple(r) for r in found.collect()]
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

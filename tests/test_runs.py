@@ -176,3 +176,12 @@ def test_day_is_opened_closed_and_exported_under_its_headers(spark, scratch_dir)
         written = spark.read.option("header", True).option("multiLine", True).csv(f"{base}/export/{name}/report_date=2026-03-20")
         assert tuple(written.columns) == headers
         assert written.count() == spark.read.parquet(f"{base}/out/{name}").count()
+
+
+def test_sorted_reports_move_their_lines_once(spark):
+    t = open_tables(spark, _root())
+    for report in (sales.net_invoiced, sales.served_invoice, sales.sales_orders):
+        plan = report(t)._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "rangepartitioning" in line]
+        # The lines are dealt out before the lookups widen them, so the sort on top has no exchange of its own.
+        assert len(moved) == 1 and plan.index("rangepartitioning") > plan.index("Generate inline")
